@@ -22,6 +22,11 @@ def _dbl(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
+def _pattern(x: Column, pattern: str) -> Column:
+    """``format_number`` with a decimal pattern such as ``'0.00'`` (no grouping)."""
+    return F.call_function("format_number", x, F.lit(pattern))
+
+
 def currency(c: Column | str) -> Column:
     """Whole dollars with thousands separators; NULL or zero shows ``$0``."""
     x = _dbl(c)
@@ -34,7 +39,7 @@ def ratio_text(c: Column | str) -> Column:
     """Two decimals and an ``x``, no separators; NULL shows ``0.0x``."""
     x = _dbl(c)
     return F.when(x.isNull(), F.lit("0.0x")).otherwise(
-        F.concat(F.format_number(x, "0.00"), F.lit("x"))
+        F.concat(_pattern(x, "0.00"), F.lit("x"))
     )
 
 
@@ -43,7 +48,7 @@ def percentage(c: Column | str, decimals: int = 1) -> Column:
     x = _dbl(c)
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
     return F.when(x.isNull(), F.lit("0%")).otherwise(
-        F.concat(F.format_number(x * F.lit(100.0), pattern), F.lit("%"))
+        F.concat(_pattern(x * F.lit(100.0), pattern), F.lit("%"))
     )
 
 
