@@ -163,11 +163,14 @@ def channel_spend_share(fm: DataFrame) -> DataFrame:
     )
 
 
-def channel_top_campaigns(fm: DataFrame, channel: str, n: int = 10) -> DataFrame:
+def channel_top_campaigns(
+    fm: DataFrame, channel: str, n: int = 10, roas_mean: Column | None = None
+) -> DataFrame:
     """One channel's ``n`` best (tactic, state, campaign) lines by mean row ROAS.
 
     The mean is over the rows' own roas, not a ratio of sums.  Ties break by
-    tactic, state, then campaign.
+    tactic, state, then campaign.  ``roas_mean`` replaces the mean aggregate
+    when ``fm`` is already pre-aggregated (a sum and a count of row roas).
     """
     keys = ["tactic", "state", "campaign"]
     rows = drill_down(fm, "channel", channel)
@@ -176,7 +179,7 @@ def channel_top_campaigns(fm: DataFrame, channel: str, n: int = 10) -> DataFrame
     grouped = rows.groupBy(*keys).agg(
         F.sum("spend").alias("spend"),
         F.sum("attributed_revenue").alias("attributed_revenue"),
-        F.avg("roas").alias("roas"),
+        (F.avg("roas") if roas_mean is None else roas_mean).alias("roas"),
     )
     order = [F.col("roas").desc_nulls_last()] + [F.col(k).asc() for k in keys]
     return to_output(top_rows(grouped, order, n))

@@ -166,11 +166,13 @@ def filter_summary(
     fm: DataFrame,
     fb: DataFrame,
     filters: Filters,
+    rows_column: str | None = None,
 ) -> DataFrame:
     """Date range, counts of *selected* channels, states and tactics, row counts.
 
     An unset list selects every value over all marketing rows (a NULL state
     or tactic counts as one value); a given list counts its own entries.
+    When ``fm`` is pre-aggregated, ``rows_column`` names its row counts.
     """
     dims = dimension_values(marketing).groupBy("dimension").count()
     counts = dims.groupBy().agg(
@@ -183,7 +185,8 @@ def filter_summary(
     for d, values in (("channel", filters.channels), ("state", filters.states), ("tactic", filters.tactics)):
         col = F.col(d) if values is None else F.lit(len(set(values))).cast("bigint")
         selected.append(col.alias(f"{d}s_selected"))
-    records = fm.agg(F.count(F.lit(1)).alias("marketing_records"))
+    counted = F.count(F.lit(1)) if rows_column is None else F.coalesce(F.sum(rows_column), F.lit(0))
+    records = fm.agg(counted.cast("bigint").alias("marketing_records"))
     days = fb.agg(F.count(F.lit(1)).alias("business_days"))
     head = counts.select(
         F.lit(filters.start).cast("date").alias("start_date"),
