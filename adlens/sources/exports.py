@@ -18,7 +18,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.numeric import MONEY, parse_count, parse_money
@@ -64,6 +64,15 @@ def date_text(d: DateLike) -> str:
     return d.isoformat() if isinstance(d, _dt.date) else str(d)
 
 
+def parse_date(c: str = "date") -> Column:
+    """``yyyy-MM-dd`` text to a date; a malformed value fails the job, whatever
+    the session's ANSI setting."""
+    raw = F.col(c)
+    parsed = F.try_to_date(raw, DATE_FORMAT)
+    bad = raw.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("malformed date: "), raw))).otherwise(parsed)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read one raw table.  CSV is read with a header and every cell as text."""
     if fmt == "csv":
@@ -97,7 +106,7 @@ def conform_export(
     if window is not None:
         lo, hi = window
         df = df.where(F.col("date").between(date_text(lo), date_text(hi)))
-    cols = [F.to_date(F.col("date"), DATE_FORMAT).alias("date")]
+    cols = [parse_date("date").alias("date")]
     for d in DIMENSIONS:
         cols.append((F.col(d) if d in present else F.lit(None)).cast("string").alias(d))
     for m in COUNT_MEASURES:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.numeric import parse_count, parse_money
 from adlens.functions.ratios import ratio
-from adlens.sources.exports import DATE_FORMAT, DateLike, date_text
+from adlens.sources.exports import DateLike, date_text, parse_date
 from adlens.sources.layout import BUSINESS_ALIASES, normalize_columns
 
 LEDGER_COUNTS = ("orders", "new_orders", "new_customers")
@@ -37,7 +37,7 @@ def business_rows(raw: DataFrame, window: tuple[DateLike, DateLike] | None = Non
         lo, hi = window
         df = df.where(F.col("date").between(date_text(lo), date_text(hi)))
     typed = df.select(
-        F.to_date(F.col("date"), DATE_FORMAT).alias("date"),
+        parse_date("date").alias("date"),
         *[parse_count(c).alias(c) for c in LEDGER_COUNTS],
         *[parse_money(c).alias(c) for c in LEDGER_MONEY],
     )
