@@ -21,10 +21,14 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# Empty text is written quoted so that it reads back as text, not NULL.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+# On reading, only an unquoted empty cell is NULL: the parser stands a NUL
+# character in for it, which written text never equals.
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_report(
@@ -42,14 +46,14 @@ def write_report(
     out = df.coalesce(1) if single_file else df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report folder back with the header and the given column types."""
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
