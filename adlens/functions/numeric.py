@@ -36,19 +36,36 @@ def is_decimal_text(c: Column | str) -> Column:
     return _col(c).rlike(DECIMAL_TEXT)
 
 
+def _ascii(c: Column) -> Column:
+    """True when every character is one byte, i.e. plain ASCII."""
+    return F.octet_length(c) == F.length(c)
+
+
 def parse_money(c: Column | str) -> Column:
-    """Text to ``decimal(18,4)``; unparseable or out-of-range cells become 0."""
+    """Text to ``decimal(18,4)``; unparseable or out-of-range cells become 0.
+
+    On ASCII text Spark's decimal cast accepts exactly the plain-decimal
+    grammar above (after trimming whitespace), so the ASCII check plus the
+    cast gives the same values as matching :data:`DECIMAL_TEXT` first, at a
+    fraction of the cost; the check rejects non-ASCII digits the cast would
+    otherwise read.
+    """
     c = _col(c)
-    parsed = F.when(is_decimal_text(c), c.try_cast(MONEY))
+    parsed = F.when(_ascii(c), c.try_cast(MONEY))
     return F.coalesce(parsed, F.lit(0).cast(MONEY))
 
 
 def parse_count(c: Column | str) -> Column:
-    """Text to a whole ``bigint``, rounding half away from zero; otherwise 0."""
+    """Text to a whole ``bigint``, rounding half away from zero; otherwise 0.
+
+    Plain integers take the fast integer cast; fractions and exponents
+    (``12.5``, ``1.2e+03``) go through a decimal.
+    """
     c = _col(c)
-    parsed = F.when(is_decimal_text(c), c.try_cast(_COUNT_TEXT))
-    whole = F.round(parsed, 0).try_cast("bigint")
-    return F.coalesce(whole, F.lit(0).cast("bigint"))
+    exact = c.try_cast("bigint")
+    rounded = F.round(c.try_cast(_COUNT_TEXT), 0).try_cast("bigint")
+    parsed = F.when(_ascii(c), F.coalesce(exact, rounded))
+    return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
 def parsed_value(c: Column | str) -> Column:

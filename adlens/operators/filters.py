@@ -110,7 +110,11 @@ def marketing_predicate(filters: Filters) -> Column:
         p = _in_list(column, values)
         if p is not None:
             pred = pred & p
-    if filters.min_roas is not None:
+    if filters.min_roas is not None and float(filters.min_roas) == 0.0:
+        # roas >= 0 holds exactly when spend is positive and revenue is not
+        # negative; stated on the exact decimals it needs no division per row.
+        pred = pred & (F.col("spend") > 0) & (F.col("attributed_revenue") >= 0)
+    elif filters.min_roas is not None:
         pred = pred & (F.col("roas") >= F.lit(float(filters.min_roas)))
     if filters.min_spend is not None:
         pred = pred & (F.col("spend") >= threshold(filters.min_spend))

@@ -66,10 +66,15 @@ def date_text(d: DateLike) -> str:
 
 def parse_date(c: str = "date") -> Column:
     """``yyyy-MM-dd`` text to a date; a malformed value fails the job, whatever
-    the session's ANSI setting."""
+    the session's ANSI setting.
+
+    The plain date cast parses ISO text without a formatter; the length and
+    dash positions pin the text to exactly ``yyyy-MM-dd``.
+    """
     raw = F.col(c)
-    parsed = F.try_to_date(raw, DATE_FORMAT)
-    bad = raw.isNotNull() & parsed.isNull()
+    parsed = raw.try_cast("date")
+    shaped = (F.length(raw) == 10) & (F.substring(raw, 5, 1) == "-") & (F.substring(raw, 8, 1) == "-")
+    bad = raw.isNotNull() & (parsed.isNull() | ~shaped)
     return F.when(bad, F.raise_error(F.concat(F.lit("malformed date: "), raw))).otherwise(parsed)
 
 
