@@ -31,19 +31,25 @@ from adlens.plans.sql_base import (
     SELECTED_FM_CTE,
     with_ctes,
 )
+from adlens.plans.store import write_model
+from adlens.session import new_output_dir
 
 
 def marketing_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The three ad exports as one typed marketing table with per-row ratios."""
-    return MarketingData.from_folder(spark, path).marketing()
+    """Ingest the three ad exports into the typed marketing table with per-row
+    ratios, write it, and return the written table."""
+    data = MarketingData.from_folder(spark, path)
+    return write_model(data, new_output_dir(spark, "model"), ("marketing",)).table("marketing")
 
 
 MARKETING_ROWS_SQL = with_ctes(MARKETING_CTE) + f"SELECT {MARKETING_OUT} FROM marketing"
 
 
 def business_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger as a typed table with order value and gross margin."""
-    return MarketingData.from_folder(spark, path).business()
+    """Ingest the ledger into the typed business table with order value and
+    gross margin, write it, and return the written table."""
+    data = MarketingData.from_folder(spark, path)
+    return write_model(data, new_output_dir(spark, "model"), ("business",)).table("business")
 
 
 BUSINESS_ROWS_SQL = with_ctes(BUSINESS_CTE) + (
@@ -77,8 +83,11 @@ FROM marketing GROUP BY date"""
 
 
 def daily_combined(spark: SparkSession, path: str) -> DataFrame:
-    """Each ledger row with its day's ad totals and blended ratios."""
-    return to_output(MarketingData.from_folder(spark, path).daily())
+    """Build and write the model (marketing, business, daily per-channel totals,
+    the daily combined table and campaign lines) and return the stored daily
+    combined table: each ledger row with its day's ad totals and blended ratios."""
+    data = MarketingData.from_folder(spark, path)
+    return to_output(write_model(data, new_output_dir(spark, "model")).table("daily_combined"))
 
 
 DAILY_COMBINED_SQL = with_ctes(MARKETING_CTE, BUSINESS_CTE, DAILY_CTE) + """SELECT date, orders, new_orders,
