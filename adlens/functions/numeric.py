@@ -41,6 +41,10 @@ def _ascii(c: Column) -> Column:
     return F.octet_length(c) == F.length(c)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_money(c: Column | str) -> Column:
     """Text to ``decimal(18,4)``; unparseable or out-of-range cells become 0.
 
@@ -48,9 +52,15 @@ def parse_money(c: Column | str) -> Column:
     grammar above (after trimming whitespace), so the ASCII check plus the
     cast gives the same values as matching :data:`DECIMAL_TEXT` first, at a
     fraction of the cost; the check rejects non-ASCII digits the cast would
-    otherwise read.
+    otherwise read.  A column given by name is built as one SQL expression,
+    which keeps plan construction cheap.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(
+            f"coalesce(CASE WHEN octet_length({q}) = length({q}) THEN try_cast({q} AS DECIMAL(18,4)) END, "
+            "CAST(0 AS DECIMAL(18,4)))"
+        )
     parsed = F.when(_ascii(c), c.try_cast(MONEY))
     return F.coalesce(parsed, F.lit(0).cast(MONEY))
 
@@ -61,7 +71,12 @@ def parse_count(c: Column | str) -> Column:
     Plain integers take the fast integer cast; fractions and exponents
     (``12.5``, ``1.2e+03``) go through a decimal.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(
+            f"coalesce(CASE WHEN octet_length({q}) = length({q}) THEN coalesce(try_cast({q} AS BIGINT), "
+            f"try_cast(round(try_cast({q} AS DECIMAL(38,4)), 0) AS BIGINT)) END, CAST(0 AS BIGINT))"
+        )
     exact = c.try_cast("bigint")
     rounded = F.round(c.try_cast(_COUNT_TEXT), 0).try_cast("bigint")
     parsed = F.when(_ascii(c), F.coalesce(exact, rounded))

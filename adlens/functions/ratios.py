@@ -19,8 +19,15 @@ def _dbl(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
+def _sql_dbl(name: str) -> str:
+    return "CAST(`" + name.replace("`", "``") + "` AS DOUBLE)"
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` when the denominator is positive, else NULL."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        n, d = _sql_dbl(numerator), _sql_dbl(denominator)
+        return F.expr(f"CASE WHEN {d} > 0 THEN {n} / {d} END")
     d = _dbl(denominator)
     return F.when(d > 0, _dbl(numerator) / d)
 
@@ -35,6 +42,9 @@ def div(numerator: Column | str, denominator: Column | str) -> Column:
 
     Negative denominators still divide; only a zero divisor is undefined.
     """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        n, d = _sql_dbl(numerator), _sql_dbl(denominator)
+        return F.expr(f"CASE WHEN {d} != 0 THEN {n} / {d} END")
     d = _dbl(denominator)
     return F.when(d != 0, _dbl(numerator) / d)
 
@@ -46,6 +56,10 @@ def div0(numerator: Column | str, denominator: Column | str) -> Column:
 
 def per_mille(numerator: Column | str, denominator: Column | str, guard=div) -> Column:
     """Cost per thousand: ``1000 * numerator / denominator`` under ``guard``."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        n, d = _sql_dbl(numerator), _sql_dbl(denominator)
+        test = f"{d} > 0" if guard is ratio else f"{d} != 0"
+        return F.expr(f"CASE WHEN {test} THEN ({n} * 1000.0D) / {d} END")
     return guard(_dbl(numerator) * F.lit(1000.0), denominator)
 
 

@@ -49,6 +49,14 @@ class MarketingData:
     exports: list[AdExport]
     ledger_raw: DataFrame
     _span: tuple[_dt.date, _dt.date] | None = field(default=None, repr=False)
+    _plans: dict = field(default_factory=dict, repr=False)
+
+    def _memo(self, key: tuple, build):
+        """Build each plan once per window; DataFrames are immutable, so a
+        query that uses a table twice shares one plan."""
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
 
     @classmethod
     def from_folder(
@@ -67,11 +75,11 @@ class MarketingData:
 
     def marketing(self, window: Window = None) -> DataFrame:
         """Typed marketing rows; ``window`` prunes the export scans by date."""
-        return marketing_rows(self.exports, window)
+        return self._memo(("marketing", window), lambda: marketing_rows(self.exports, window))
 
     def business(self, window: Window = None) -> DataFrame:
         """Typed ledger rows; ``window`` prunes the ledger scan by date."""
-        return business_rows(self.ledger_raw, window)
+        return self._memo(("business", window), lambda: business_rows(self.ledger_raw, window))
 
     @property
     def span(self) -> tuple[_dt.date, _dt.date]:
@@ -86,16 +94,19 @@ class MarketingData:
         A date window applies to both sides: a day's totals only need that
         day's ad rows, so pruning the ad scan leaves them whole.
         """
-        day = daily_sums(daily_channel_sums(self.marketing(window)))
-        return daily_model(self.business(window), day)
+        def build() -> DataFrame:
+            day = daily_sums(daily_channel_sums(self.marketing(window)))
+            return daily_model(self.business(window), day)
+
+        return self._memo(("daily", window), build)
 
     def analysis(self, window: Window = None) -> DataFrame:
         """The enriched daily table (28 columns), money exact."""
-        return daily_analysis(self.daily(window))
+        return self._memo(("analysis", window), lambda: daily_analysis(self.daily(window)))
 
     def campaigns(self) -> DataFrame:
         """Lifetime campaign lines over every ad row, money exact."""
-        return campaign_sums(self.marketing())
+        return self._memo(("campaigns",), lambda: campaign_sums(self.marketing()))
 
     def select(self, filters: Filters | None = None) -> Selection:
         """Apply one dashboard selection; unset dates default to the ledger span."""

@@ -71,11 +71,12 @@ def parse_date(c: str = "date") -> Column:
     The plain date cast parses ISO text without a formatter; the length and
     dash positions pin the text to exactly ``yyyy-MM-dd``.
     """
-    raw = F.col(c)
-    parsed = raw.try_cast("date")
-    shaped = (F.length(raw) == 10) & (F.substring(raw, 5, 1) == "-") & (F.substring(raw, 8, 1) == "-")
-    bad = raw.isNotNull() & (parsed.isNull() | ~shaped)
-    return F.when(bad, F.raise_error(F.concat(F.lit("malformed date: "), raw))).otherwise(parsed)
+    q = "`" + c.replace("`", "``") + "`"
+    return F.expr(
+        f"CASE WHEN {q} IS NOT NULL AND (try_cast({q} AS DATE) IS NULL OR NOT (length({q}) = 10 "
+        f"AND substring({q}, 5, 1) = '-' AND substring({q}, 8, 1) = '-')) "
+        f"THEN raise_error(concat('malformed date: ', {q})) ELSE try_cast({q} AS DATE) END"
+    )
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
