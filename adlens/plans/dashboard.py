@@ -1,21 +1,29 @@
 """The whole dashboard for one selection, from one pass over the ad rows.
 
-Every view of the dashboard groups the same ad rows by a different subset of
-(date, channel, state, tactic, campaign), under or outside the selection.  So
-the refresh reads the exports once and aggregates them into a *cube*: exact
-measure sums per (date, channel, state, tactic, campaign, selected), where
-``selected`` says whether the rows pass the selection's row predicates.  The
-cube also keeps what row-level views need: the sum and count of row ROAS (for
-the mean-of-rows ranking), row extremes and the row count.
-
-The cube's size is bounded by days x campaign lines, not by ad rows, and is
-checkpointed to the session's checkpoint folder: the lineage to the exports
-is cut and a lost executor does not send the refresh back to the raw scan.
-Every view then reads the cube, the small ledger or the day-grain daily table.
+Every view of the dashboard groups the ad rows by a subset of (channel,
+tactic, state, campaign) or of (date, channel), under or outside the
+selection.  So the refresh reads the exports once and aggregates them with two
+grouping sets into a small *cube*:
+
+* campaign-line grain: (channel, tactic, state, campaign, selected)
+* day grain: (date, channel, selected)
+
+where ``selected`` says whether a row passes the selection's row predicates.
+The cube also keeps what row-level views need: the sum and count of row ROAS
+(for the mean-of-rows ranking), row extremes and row counts.  Its size is
+bounded by campaign lines plus days x channels, not by ad rows.
+
+The cube is written to the session's checkpoint folder, which cuts the
+lineage to the exports: a lost executor re-reads the cube, not the raw scan.
+Every view then reads the cube, the small ledger or the day-grain daily
+table; only the one-campaign daily series reads the filtered ad rows, where
+its campaign predicate reaches the scan.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,23 +40,27 @@ from adlens.plans.selections import ALWAYS_ON_CAMPAIGN
 from adlens.session import checkpoint_root, new_output_dir
 from adlens.sources.reports import read_report, write_report
 
-CUBE_KEYS = ("date", "channel", "state", "tactic", "campaign", "selected")
+LINE_KEYS = ["channel", "tactic", "state", "campaign", "selected"]
+DAY_KEYS = ["date", "channel", "selected"]
 
 
 def dashboard_cube(marketing: DataFrame, filters: flt.Filters) -> DataFrame:
-    """Measure sums per day, campaign line and selection membership.
+    """Measure sums at campaign-line grain and at day grain, split by selection.
 
-    One aggregation over the ad rows; map-side partial aggregation collapses
-    hot campaigns before the shuffle.
+    One aggregation over the ad rows with two grouping sets; map-side partial
+    aggregation collapses hot campaigns before the shuffle.  ``grain`` tells
+    the two apart ('line' or 'day'), since a grouping key can itself be NULL.
     """
     flagged = marketing.withColumn("selected", F.coalesce(flt.marketing_predicate(filters), F.lit(False)))
-    return flagged.groupBy(*CUBE_KEYS).agg(
+    cols = ["channel", "tactic", "state", "campaign", "date", "selected"]
+    return flagged.groupingSets([LINE_KEYS, DAY_KEYS], *cols).agg(
         *[F.sum(m).alias(m) for m in MEASURES],
         F.sum("roas").alias("roas_sum"),
         F.count("roas").alias("roas_count"),
         F.max("roas").alias("max_roas"),
         F.max("spend").alias("max_spend"),
         F.count(F.lit(1)).alias("rows"),
+        F.when(F.grouping("date") == 1, F.lit("line")).otherwise(F.lit("day")).alias("grain"),
     )
 
 
@@ -78,30 +90,31 @@ def build_dashboard(
     lo, hi = resolved.start, resolved.end
     if cube is None:
         cube = dashboard_cube(data.marketing(), resolved)
-    fm = cube.where(F.col("selected"))
+    lines = cube.where(F.col("grain") == "line")
+    days = cube.where(F.col("grain") == "day")
+    fm = lines.where(F.col("selected"))
+    fm_days = days.where(F.col("selected"))
     business = data.business()
     fb = flt.filter_dates(business, lo, hi)
-    daily = flt.filter_dates(
-        tr.daily_analysis(daily_model(business, daily_sums(daily_channel_sums(cube)))), lo, hi
-    )
+    daily = flt.filter_dates(tr.daily_analysis(daily_model(business, daily_sums(daily_channel_sums(days)))), lo, hi)
     if keep_daily:
         daily = daily.persist()
-    campaigns = campaign_sums(cube)
+    campaigns = campaign_sums(lines)
     channels = bd.channel_metrics(fm)
     states = bd.state_summary(fm)
     top = bd.top_campaigns(campaigns, by=rank_by, n=top_n, min_spend=min_campaign_spend)
     channel_top = bd.channel_top_campaigns(fm, channel, 10, roas_mean=_row_mean_roas())
-    row_extremes = cube.select(F.col("max_roas").alias("roas"), F.col("max_spend").alias("spend"))
+    row_extremes = lines.select(F.col("max_roas").alias("roas"), F.col("max_spend").alias("spend"))
     return {
-        "filter_summary": flt.filter_summary(cube, fm, fb, resolved, rows_column="rows"),
+        "filter_summary": flt.filter_summary(lines, fm, fb, resolved, rows_column="rows"),
         "value_bounds": flt.value_bounds(business, row_extremes, campaigns, daily),
-        "dimension_values": flt.dimension_values(cube),
+        "dimension_values": flt.dimension_values(lines),
         "kpi_summary": sm.kpi_summary(fm, fb),
         "channel_metrics": channels,
         "channel_spend_share": bd.channel_spend_share(fm),
         "best_channel": bd.best_channel(channels),
         "channel_totals": bd.channel_totals(fm, channel),
-        "channel_daily": bd.channel_daily(fm, channel),
+        "channel_daily": bd.channel_daily(fm_days, channel),
         "channel_top_campaigns": channel_top,
         "state_channel_metrics": bd.state_channel_metrics(fm),
         "state_summary": states,
@@ -111,7 +124,7 @@ def build_dashboard(
         "tactic_roas_ranking": bd.tactic_roas_ranking(fm),
         "top_campaigns": top,
         "campaign_detail": bd.campaign_detail(top, campaign),
-        "campaign_daily": bd.campaign_daily(fm, campaign),
+        "campaign_daily": bd.campaign_daily(flt.filter_marketing(data.marketing(resolved.window), resolved), campaign),
         "daily_analysis": to_output(daily),
         "revenue_spend_trend": tr.revenue_spend_trend(daily),
         "profitability_trend": tr.profitability_trend(daily),
@@ -148,24 +161,40 @@ def export_dashboard(spark: SparkSession, views: dict[str, DataFrame], folder: s
     return out
 
 
+def materialize_views(spark: SparkSession, views: dict[str, DataFrame], folder: str, threads: int = 8) -> DataFrame:
+    """Write every view as a Parquet table under ``folder`` and list them.
+
+    The views are small, independent jobs, so they are submitted from a few
+    driver threads at once and Spark runs them side by side.  Returns one row
+    per view: its name, its row count (read from the written files' footers)
+    and its location.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, view = item
+        path = f"{folder}/{name}"
+        view.write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        written = list(pool.map(write, views.items()))
+    return spark.createDataFrame(written, "view string, rows bigint, path string")
+
+
 def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Refresh the whole dashboard for the default selection.
 
-    Builds and checkpoints the cube (one scan of the exports) and keeps it
-    cached, writes the three CSV reports, and returns one row per view with
-    its row count, computed in a single job over the cube.
+    Aggregates the exports once into the cube and writes it under the
+    checkpoint folder, writes the three CSV reports and every view as a
+    Parquet table, and returns one row per view with its row count.
     """
     checkpoint_root(spark)
     data = MarketingData.from_folder(spark, path)
     resolved = flt.Filters().resolved(data.span)
-    cube = dashboard_cube(data.marketing(), resolved).checkpoint(eager=True).persist()
+    folder = new_output_dir(spark, "dashboard")
+    dashboard_cube(data.marketing(), resolved).write.mode("errorifexists").parquet(f"{folder}/cube")
+    cube = spark.read.parquet(f"{folder}/cube").persist()
     views = build_dashboard(data, resolved, cube=cube, keep_daily=True)
-    views.update(export_dashboard(spark, views, new_output_dir(spark, "dashboard")))
-    counts = [
-        view.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
-        for name, view in views.items()
-    ]
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+    export_dashboard(spark, views, f"{folder}/reports")
+    threads = min(8, spark.sparkContext.defaultParallelism)
+    return materialize_views(spark, views, f"{folder}/views", threads)
