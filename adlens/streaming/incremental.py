@@ -96,15 +96,22 @@ class IncrementalDailyModel:
                                        CHANNEL_TOTALS_SCHEMA)
         self.combined = KeyedLog(spark, f"{self.root}/daily_combined", ["date", "ordinal"], COMBINED_SCHEMA)
         self.log_path = f"{self.root}/merged_batches"
+        self._merged: dict[str, int] | None = None
 
     # The merge log is one small row per merged batch.
     def _log(self) -> DataFrame:
         return KeyedLog(self.spark, self.log_path, ["batch_id"], LOG_SCHEMA).history()
 
     def merged(self) -> dict[str, int]:
-        """Merged batch ids and the version each was merged as."""
-        rows = self._log().select("batch_id", "merged_version").collect()
-        return {r["batch_id"]: r["merged_version"] for r in rows}
+        """Merged batch ids and the version each was merged as.
+
+        Read from the log once per handle (one small row per batch), then kept
+        up to date as this handle merges.
+        """
+        if self._merged is None:
+            rows = self._log().select("batch_id", "merged_version").collect()
+            self._merged = {r["batch_id"]: r["merged_version"] for r in rows}
+        return dict(self._merged)
 
     def _next_version(self, merged: dict[str, int]) -> int:
         now = time.time_ns() // 1000
@@ -112,7 +119,9 @@ class IncrementalDailyModel:
 
     def _record(self, batch_id: str, version: int) -> None:
         rows = self.spark.createDataFrame([(batch_id, version)], LOG_SCHEMA)
-        rows.write.mode("append").parquet(self.log_path)
+        rows.coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._merged is not None:
+            self._merged[batch_id] = version
 
     def initialize(self) -> bool:
         """Store every ledger row with zero ad totals, once."""
@@ -137,12 +146,15 @@ class IncrementalDailyModel:
         sums = daily_channel_sums(marketing_rows(exports)).withColumn("batch_id", F.lit(batch_id))
         self.partials.append(sums, version)
 
+        # Dates this batch touches: its own partial rows, just written.
+        this_batch = self.partials.history().where(F.col("version") == version)
+        touched = this_batch.select("date").distinct()
         logged = list(merged) + [batch_id]
-        touched = self.partials.current().where(F.col("batch_id") == batch_id).select("date").distinct()
         relevant = self.partials.current().where(F.col("batch_id").isin(logged)).join(touched, "date", "left_semi")
-        totals = summarize(relevant, ["date", "channel"])
-        self.channel_totals.append(totals, version)
+        self.channel_totals.append(summarize(relevant, ["date", "channel"]), version)
 
+        # The touched dates' new totals, read back from what was just written.
+        totals = self.channel_totals.history().where(F.col("version") == version)
         day = summarize(totals, ["date"])
         ledger = self.business.join(touched, "date", "left_semi")
         self.combined.append(_with_ordinal(daily_model(ledger, day)), version)
