@@ -38,10 +38,18 @@ def daily_sums(channel_sums: DataFrame) -> DataFrame:
     return summarize(channel_sums, ["date"])
 
 
+def day_totals(marketing: DataFrame) -> DataFrame:
+    """Exact measure sums per date, straight from the ad rows (one shuffle).
+
+    Money is summed as decimals, so these equal the sums of the per-channel
+    daily totals exactly.
+    """
+    return summarize(marketing, ["date"])
+
+
 def daily_totals(marketing: DataFrame) -> DataFrame:
     """Daily ad totals across channels; each equals the sum of its channels."""
-    sums = daily_sums(daily_channel_sums(marketing))
-    return to_output(sums.withColumn("roas", ratio("attributed_revenue", "spend")))
+    return to_output(day_totals(marketing).withColumn("roas", ratio("attributed_revenue", "spend")))
 
 
 def daily_model(business: DataFrame, day_sums: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ def daily_model(business: DataFrame, day_sums: DataFrame) -> DataFrame:
 
 def daily_combined(business: DataFrame, marketing: DataFrame) -> DataFrame:
     """The daily model table with money as ``double``."""
-    return to_output(daily_model(business, daily_sums(daily_channel_sums(marketing))))
+    return to_output(daily_model(business, day_totals(marketing)))
 
 
 CAMPAIGN_KEYS = ("channel", "tactic", "state", "campaign")

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.filters import Filters, filter_dates, filter_marketing, ledger_span
-from adlens.operators.model import campaign_sums, daily_channel_sums, daily_model, daily_sums
+from adlens.operators.model import campaign_sums, daily_model, day_totals
 from adlens.operators.trends import daily_analysis
 from adlens.sources.exports import DEFAULT_EXPORTS, AdExport, marketing_rows, read_exports, read_table
 from adlens.sources.ledger import business_rows
@@ -95,8 +95,7 @@ class MarketingData:
         day's ad rows, so pruning the ad scan leaves them whole.
         """
         def build() -> DataFrame:
-            day = daily_sums(daily_channel_sums(self.marketing(window)))
-            return daily_model(self.business(window), day)
+            return daily_model(self.business(window), day_totals(self.marketing(window)))
 
         return self._memo(("daily", window), build)
 

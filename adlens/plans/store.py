@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.functions.ratios import ratio
 from adlens.operators.model import campaign_sums, daily_channel_sums, daily_model, daily_sums
@@ -38,6 +39,36 @@ class StoredModel:
             return df.select(*MARKETING_COLUMNS)
         return df
 
+    def data(self) -> StoredMarketingData:
+        """Query the stored typed tables as a data set: no text is parsed again."""
+        return StoredMarketingData(exports=[], ledger_raw=self.table("business"), store=self)
+
+
+@dataclass
+class StoredMarketingData(MarketingData):
+    """A data set whose marketing and business rows come from a model store.
+
+    Every selection, breakdown and trend works unchanged.  Date windows become
+    predicates on the stored ``date`` column, which Parquet statistics prune
+    on (files are sorted by date within each channel folder), and a channel
+    predicate prunes whole channel folders.  Validation reports and merges,
+    which need the raw exports, do not apply.
+    """
+
+    store: StoredModel | None = None
+
+    def _window(self, df: DataFrame, window) -> DataFrame:
+        if window is None:
+            return df
+        lo, hi = window
+        return df.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+
+    def marketing(self, window=None) -> DataFrame:
+        return self._memo(("marketing", window), lambda: self._window(self.store.table("marketing"), window))
+
+    def business(self, window=None) -> DataFrame:
+        return self._memo(("business", window), lambda: self._window(self.store.table("business"), window))
+
 
 def write_model(data: MarketingData, folder: str, tables: tuple[str, ...] = MODEL_TABLES) -> StoredModel:
     """Write the requested model tables under ``folder`` and return a handle.

@@ -97,3 +97,11 @@ def test_date_window_reaches_the_scan(spark, sf_small):
     df = data.select(model_queries.EXAMPLE_SELECTION).fm
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "GreaterThanOrEqual(date,2024-01-01)" in text
+
+
+def test_daily_join_broadcasts_the_measured_day_totals(data):
+    df = mdl.daily_combined(data.business(), data.marketing())
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final
+    assert "CartesianProduct" not in final
