@@ -80,3 +80,16 @@ def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "rank") ->
     rows); only those ``n`` rows are then numbered.
     """
     return rank_rows(df.orderBy(*order).limit(n), order, name)
+
+
+def sorted_mean(c: str) -> Column:
+    """Mean of a group's non-NULL values, summed in ascending order.
+
+    The result does not depend on the order rows reach the aggregate, so it is
+    the same for any partitioning.  The values of a group are gathered into
+    one array, so use it only where a group's size is bounded by construction:
+    one row per channel, or one row per ledger day.
+    """
+    values = F.array_sort(F.collect_list(F.col(c)))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(values) > 0, total / F.size(values)).alias(c)

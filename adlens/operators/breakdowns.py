@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ratios import div, div0, per_mille
-from adlens.operators.aggregates import grand_total, rank_rows, summarize, to_output, top_rows
+from adlens.operators.aggregates import grand_total, rank_rows, sorted_mean, summarize, to_output, top_rows
 from adlens.operators.filters import campaigns_over_spend, drill_down
 
 BREAKDOWN_MEASURES = ("spend", "attributed_revenue", "impressions", "clicks")
@@ -86,18 +86,6 @@ def campaign_daily(fm: DataFrame, campaign: str) -> DataFrame:
     return _daily_series(drill_down(fm, "campaign", campaign))
 
 
-def small_group_mean(c: str) -> Column:
-    """Mean of the non-NULL values of a group holding at most a few rows.
-
-    The values are summed in ascending order, so the mean does not depend on
-    the order rows reach the aggregate.  Only for groups bounded by a small
-    dimension, such as one row per channel.
-    """
-    values = F.array_sort(F.collect_list(F.col(c)))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(values) > 0, total / F.size(values)).alias(c)
-
-
 def _mean_ranking(per_channel: DataFrame, key: str, extra: list[Column] | None = None) -> DataFrame:
     """Per ``key``: unweighted means of the per-channel ratios, ranked by roas.
 
@@ -106,8 +94,8 @@ def _mean_ranking(per_channel: DataFrame, key: str, extra: list[Column] | None =
     """
     grouped = per_channel.where(F.col(key).isNotNull()).groupBy(key).agg(
         *(extra or []),
-        small_group_mean("roas"),
-        small_group_mean("ctr"),
+        sorted_mean("roas"),
+        sorted_mean("ctr"),
     )
     return rank_rows(grouped, [F.col("roas").desc_nulls_last(), F.col(key).asc()])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.calendar import day_name, iso_day_number, iso_week, iso_week_year, month_name
 from adlens.functions.ratios import div, money
-from adlens.operators.aggregates import to_output
+from adlens.operators.aggregates import sorted_mean, to_output
 from adlens.operators.model import DAILY_COMBINED_COLUMNS
 
 ANALYSIS_COLUMNS = DAILY_COMBINED_COLUMNS + (
@@ -111,13 +111,15 @@ def weekly_performance(analysis: DataFrame, by_year: bool = False) -> DataFrame:
 def unit_economics_summary(analysis: DataFrame) -> DataFrame:
     """Means of the daily conversion rate, revenue per click, CPA and LTV.
 
-    Means of daily ratios, not ratios of sums; NULL days are skipped.
+    Means of daily ratios, not ratios of sums; NULL days are skipped.  The
+    table has one row per ledger day, so each mean is taken exactly in sorted
+    order and does not depend on partitioning.
     """
     return analysis.agg(
-        F.avg("conversion_rate").alias("avg_conversion_rate"),
-        F.avg("rpc").alias("avg_rpc"),
-        F.avg("cpa").alias("avg_cpa"),
-        F.avg("ltv").alias("avg_ltv"),
+        sorted_mean("conversion_rate").alias("avg_conversion_rate"),
+        sorted_mean("rpc").alias("avg_rpc"),
+        sorted_mean("cpa").alias("avg_cpa"),
+        sorted_mean("ltv").alias("avg_ltv"),
     )
 
 

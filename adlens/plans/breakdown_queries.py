@@ -19,6 +19,7 @@ from adlens.plans.sql_base import (
     MARKETING_CTE,
     SELECTED_FM_CTE,
     efficiency_sql,
+    sorted_mean_sql,
     with_ctes,
 )
 
@@ -134,12 +135,6 @@ CHANNEL_SPEND_SHARE_SQL = _DEFAULT + """SELECT channel, CAST(spend AS DOUBLE) AS
 FROM (SELECT channel, sum(spend) AS spend, sum(sum(spend)) OVER () AS total FROM fm GROUP BY channel)"""
 
 
-def sorted_mean_sql(c: str) -> str:
-    """Mean of a small group's non-NULL values, summed in ascending order."""
-    values = f"list({c}) FILTER (WHERE {c} IS NOT NULL)"
-    return f"CASE WHEN len({values}) > 0 THEN list_reduce(list_sort({values}), lambda a, b: a + b) / len({values}) END"
-
-
 _STATE_MEANS = """SELECT state, sum(spend) AS spend, sum(attributed_revenue) AS attributed_revenue,
        {mean_roas} AS roas, {mean_ctr} AS ctr
 FROM (

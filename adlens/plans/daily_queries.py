@@ -14,7 +14,7 @@ from adlens.operators.aggregates import to_output
 from adlens.operators.filters import filter_dates
 from adlens.plans.data import MarketingData
 from adlens.plans.selections import HOLIDAY_RANGE
-from adlens.plans.sql_base import ANALYSIS_OUT, BUSINESS_CTE, DAILY_CTE, MARKETING_CTE, with_ctes
+from adlens.plans.sql_base import ANALYSIS_OUT, BUSINESS_CTE, DAILY_CTE, MARKETING_CTE, sorted_mean_sql, with_ctes
 
 _DAILY = with_ctes(MARKETING_CTE, BUSINESS_CTE, DAILY_CTE)
 
@@ -117,8 +117,9 @@ def unit_economics_summary(spark: SparkSession, path: str) -> DataFrame:
     return tr.unit_economics_summary(_analysis(spark, path))
 
 
-UNIT_ECONOMICS_SUMMARY_SQL = _DAILY + """SELECT avg(conversion_rate) AS avg_conversion_rate, avg(rpc) AS avg_rpc,
-  avg(cpa) AS avg_cpa, avg(ltv) AS avg_ltv FROM analysis"""
+UNIT_ECONOMICS_SUMMARY_SQL = _DAILY + f"""SELECT {sorted_mean_sql('conversion_rate')} AS avg_conversion_rate,
+  {sorted_mean_sql('rpc')} AS avg_rpc, {sorted_mean_sql('cpa')} AS avg_cpa, {sorted_mean_sql('ltv')} AS avg_ltv
+FROM analysis"""
 
 
 def _percentile_sql(metric: str, p: float, source: str) -> str:

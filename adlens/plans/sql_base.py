@@ -44,6 +44,12 @@ def dbl(c: str) -> str:
     return f"CAST({c} AS DOUBLE)"
 
 
+def sorted_mean_sql(c: str) -> str:
+    """Mean of a group's non-NULL values, summed in ascending order."""
+    values = f"list({c}) FILTER (WHERE {c} IS NOT NULL)"
+    return f"CASE WHEN len({values}) > 0 THEN list_reduce(list_sort({values}), lambda a, b: a + b) / len({values}) END"
+
+
 def with_ctes(*ctes: str) -> str:
     """``WITH`` clause over the given common table expressions, in order."""
     return "WITH " + ",\n".join(ctes) + "\n"
