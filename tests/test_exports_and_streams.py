@@ -25,9 +25,12 @@ from adlens.streaming.store import KeyedLog
 NAMES = ["plain", "a, b", 'say "hi"', "two\nlines", "trailing  ", "", None, "Été 🎉 키"]
 
 
+def _key(row):
+    return tuple("" if v is None else str(v) for v in row)
+
+
 def same_rows(a, b):
-    key = lambda r: tuple("" if v is None else str(v) for v in r)
-    return sorted((tuple(r) for r in a.collect()), key=key) == sorted((tuple(r) for r in b.collect()), key=key)
+    return sorted((tuple(r) for r in a.collect()), key=_key) == sorted((tuple(r) for r in b.collect()), key=_key)
 
 
 def test_csv_report_round_trip_keeps_text_exactly(spark, scratch_dir):
