@@ -12,6 +12,7 @@ Tables are written to a new folder; an existing folder is never replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,33 @@ class StoredMarketingData(MarketingData):
         return self._memo(("business", window), lambda: self._window(self.store.table("business"), window))
 
 
+def _run_together(jobs: list) -> None:
+    """Run independent write jobs from a few driver threads, side by side."""
+    jobs = [j for j in jobs if j is not None]
+    if len(jobs) <= 1:
+        for job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for future in [pool.submit(job) for job in jobs]:
+            future.result()
+
+
 def write_model(data: MarketingData, folder: str, tables: tuple[str, ...] = MODEL_TABLES) -> StoredModel:
     """Write the requested model tables under ``folder`` and return a handle.
 
     The marketing table is written first whenever a later table needs it, and
-    the aggregates read it back instead of the raw exports.
+    the aggregates read it back instead of the raw exports.  Tables that do
+    not depend on each other are written by concurrent jobs: marketing with
+    business, then the per-channel daily totals with the campaign lines, then
+    the daily combined table.
     """
     spark = data.ledger_raw.sparkSession
     store = StoredModel(spark, folder)
     needs_marketing = any(t in tables for t in ("marketing", "daily_by_channel", "daily_combined",
                                                 "campaign_performance"))
-    if needs_marketing:
+
+    def marketing() -> None:
         (
             data.marketing()
             .sortWithinPartitions("date")
@@ -88,19 +105,32 @@ def write_model(data: MarketingData, folder: str, tables: tuple[str, ...] = MODE
             .partitionBy("channel")
             .parquet(f"{folder}/marketing")
         )
-    if "business" in tables or "daily_combined" in tables:
+
+    def business() -> None:
         data.business().select(*BUSINESS_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/business")
+
+    _run_together([
+        marketing if needs_marketing else None,
+        business if ("business" in tables or "daily_combined" in tables) else None,
+    ])
     if not needs_marketing:
         return store
-    marketing = store.table("marketing")
-    channel_sums = daily_channel_sums(marketing)
-    if "daily_by_channel" in tables or "daily_combined" in tables:
-        by_channel = channel_sums.withColumn("roas", ratio("attributed_revenue", "spend"))
-        by_channel.write.mode("errorifexists").parquet(f"{folder}/daily_by_channel")
+
+    def by_channel() -> None:
+        sums = daily_channel_sums(store.table("marketing"))
+        sums.withColumn("roas", ratio("attributed_revenue", "spend")).write.mode("errorifexists").parquet(
+            f"{folder}/daily_by_channel"
+        )
+
+    def campaigns() -> None:
+        campaign_sums(store.table("marketing")).write.mode("errorifexists").parquet(f"{folder}/campaign_performance")
+
+    _run_together([
+        by_channel if ("daily_by_channel" in tables or "daily_combined" in tables) else None,
+        campaigns if "campaign_performance" in tables else None,
+    ])
     if "daily_combined" in tables:
         stored_channels = store.table("daily_by_channel").drop("roas")
         daily = daily_model(store.table("business"), daily_sums(stored_channels))
         daily.write.mode("errorifexists").parquet(f"{folder}/daily_combined")
-    if "campaign_performance" in tables:
-        campaign_sums(marketing).write.mode("errorifexists").parquet(f"{folder}/campaign_performance")
     return store
