@@ -37,7 +37,7 @@ from adlens.operators.aggregates import MEASURES, to_output
 from adlens.operators.model import campaign_sums, daily_channel_sums, daily_model, daily_sums
 from adlens.plans.data import MarketingData
 from adlens.plans.selections import ALWAYS_ON_CAMPAIGN
-from adlens.session import checkpoint_root, new_output_dir
+from adlens.session import checkpoint_root, new_output_dir, parallelism
 from adlens.sources.reports import read_report, write_report
 
 LINE_KEYS = ["channel", "tactic", "state", "campaign", "selected"]
@@ -196,5 +196,5 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     cube = spark.read.parquet(f"{folder}/cube").persist()
     views = build_dashboard(data, resolved, cube=cube, keep_daily=True)
     export_dashboard(spark, views, f"{folder}/reports")
-    threads = min(8, spark.sparkContext.defaultParallelism)
+    threads = min(8, parallelism(spark))
     return materialize_views(spark, views, f"{folder}/views", threads)

@@ -16,21 +16,40 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) one."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs if unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    if not sc.master.startswith("local"):
+        return (sc.getCheckpointDir() if sc is not None else None) or root
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage; "
             "reports and stream state cannot live on one machine's disk"
         )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-checkpoints-"))
-    return sc.getCheckpointDir()
+    local = tempfile.mkdtemp(prefix="adlens-checkpoints-")
+    if sc is not None:
+        sc.setCheckpointDir(local)
+        return sc.getCheckpointDir()
+    spark.conf.set("spark.checkpoint.dir", local)
+    return local
+
+
+def parallelism(spark: SparkSession, default: int = 8) -> int:
+    """Task slots of the session, for sizing driver-side job concurrency."""
+    sc = _context(spark)
+    return sc.defaultParallelism if sc is not None else default
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
