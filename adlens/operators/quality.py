@@ -172,3 +172,35 @@ def business_ledger_checks(ledger_raw: DataFrame) -> DataFrame:
         "null_cells",
         "unparseable_cells",
     )
+
+
+# Export delay buckets, in days from the report date to the export run (UTC).
+LAG_BUCKETS = (("lag_0_days", 0, 0), ("lag_1_day", 1, 1), ("lag_2_to_7_days", 2, 7), ("lag_8_to_30_days", 8, 30))
+
+
+def export_lag_checks(exports: list[AdExport]) -> DataFrame:
+    """Per channel: how many rows were exported 0, 1, 2-7, 8-30 and over 30 days
+    after their report date, how many before it, and the longest delay.
+
+    The export day is the UTC calendar day of ``pulled_at``, taken from epoch
+    seconds so the session time zone does not move it.  This sizes how far
+    back a refresh must reach to catch late rows.
+    """
+    parts = []
+    for e in exports:
+        df = normalize_columns(e.raw, MARKETING_ALIASES)
+        if "pulled_at" not in df.columns:
+            raise ValueError(f"the {e.channel} export has no pulled_at column")
+        export_day = F.floor(F.unix_seconds(F.col("pulled_at").cast("timestamp")) / F.lit(86400))
+        lag = (export_day - F.unix_date(F.to_date(F.col("date"), DATE_FORMAT))).cast("bigint")
+        lags = df.select(lag.alias("lag"))
+        parts.append(
+            lags.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("lag") < 0).alias("early_rows"),
+                *[F.count_if(F.col("lag").between(lo, hi)).alias(name) for name, lo, hi in LAG_BUCKETS],
+                F.count_if(F.col("lag") > 30).alias("lag_over_30_days"),
+                F.max("lag").alias("max_lag_days"),
+            ).select(F.lit(e.channel).alias("channel"), "*")
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -252,3 +252,24 @@ def metric_histogram(analysis: DataFrame, metrics=HISTOGRAM_METRICS, bins: int =
         (F.col("lo") + ((b + F.lit(1.0)) * width) / F.lit(float(bins))).alias("bin_end"),
         "days",
     ).orderBy("metric", "bin")
+
+
+def channel_week_over_week(fm: DataFrame) -> DataFrame:
+    """Per channel and ISO week: spend, attributed revenue and ROAS, with the
+    change from the channel's previous week present.
+
+    The weekly table has one row per channel and week, so the ``lag`` window
+    partitioned by channel runs on a small, bounded table.
+    """
+    weekly = (
+        fm.where(F.col("channel").isNotNull())
+        .groupBy("channel", iso_week_year("date").alias("week_year"), iso_week("date").alias("week"))
+        .agg(F.sum("spend").alias("spend"), F.sum("attributed_revenue").alias("attributed_revenue"))
+    )
+    weekly = to_output(weekly).withColumn("roas", div("attributed_revenue", "spend"))
+    w = Window.partitionBy("channel").orderBy("week_year", "week")
+    return weekly.select(
+        "channel", "week_year", "week", "spend", "attributed_revenue", "roas",
+        (F.col("spend") - F.lag("spend").over(w)).alias("spend_change"),
+        (F.col("roas") - F.lag("roas").over(w)).alias("roas_change"),
+    ).orderBy("channel", "week_year", "week")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import breakdowns as bd
+from adlens.operators import trends as tr
 from adlens.plans.data import MarketingData
 from adlens.plans.selections import ALWAYS_ON_CAMPAIGN, CAMPAIGN_SPEND_FLOOR, EXAMPLE_SELECTION
 from adlens.plans.sql_base import (
@@ -245,3 +246,20 @@ def campaign_detail(spark: SparkSession, path: str) -> DataFrame:
 
 CAMPAIGN_DETAIL_SQL = f"""SELECT channel, tactic, state, campaign, roas FROM ({_top_sql("spend", 50)})
 WHERE campaign = '{ALWAYS_ON_CAMPAIGN}' ORDER BY rank LIMIT 1"""
+
+
+def channel_week_over_week(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly spend, revenue and ROAS per channel with the change from the previous week."""
+    return tr.channel_week_over_week(_fm(spark, path))
+
+
+CHANNEL_WEEK_OVER_WEEK_SQL = _DEFAULT + """SELECT channel, week_year, week, spend, attributed_revenue, roas,
+  spend - lag(spend) OVER (PARTITION BY channel ORDER BY week_year, week) AS spend_change,
+  roas - lag(roas) OVER (PARTITION BY channel ORDER BY week_year, week) AS roas_change
+FROM (
+  SELECT channel, week_year, week, CAST(s AS DOUBLE) AS spend, CAST(a AS DOUBLE) AS attributed_revenue,
+         CASE WHEN s <> 0 THEN CAST(a AS DOUBLE) / CAST(s AS DOUBLE) END AS roas
+  FROM (SELECT channel, CAST(isoyear(date) AS INTEGER) AS week_year, CAST(week(date) AS INTEGER) AS week,
+               sum(spend) AS s, sum(attributed_revenue) AS a
+        FROM fm WHERE channel IS NOT NULL GROUP BY 1, 2, 3)
+)"""

@@ -94,3 +94,29 @@ BUSINESS_LEDGER_CHECKS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows,
   CAST({' + '.join(f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {is_number_sql(c)})" for c in _LEDGER_MEASURES)}
        AS BIGINT) AS unparseable_cells
 FROM business_daily"""
+
+
+def export_lag_checks(spark: SparkSession, path: str) -> DataFrame:
+    """How many days after their report date each channel's rows were exported."""
+    return qc.export_lag_checks(MarketingData.from_folder(spark, path).exports)
+
+
+def _lag_check_sql() -> str:
+    parts = []
+    for table, channel, _ in _EXPORT_MEASURES:
+        lag = "(CAST(floor(epoch(pulled_at) / 86400) AS BIGINT) - (CAST(date AS DATE) - DATE '1970-01-01'))"
+        parts.append(
+            f"""SELECT '{channel}' AS channel, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE {lag} < 0) AS BIGINT) AS early_rows,
+  CAST(count(*) FILTER (WHERE {lag} = 0) AS BIGINT) AS lag_0_days,
+  CAST(count(*) FILTER (WHERE {lag} = 1) AS BIGINT) AS lag_1_day,
+  CAST(count(*) FILTER (WHERE {lag} BETWEEN 2 AND 7) AS BIGINT) AS lag_2_to_7_days,
+  CAST(count(*) FILTER (WHERE {lag} BETWEEN 8 AND 30) AS BIGINT) AS lag_8_to_30_days,
+  CAST(count(*) FILTER (WHERE {lag} > 30) AS BIGINT) AS lag_over_30_days,
+  CAST(max({lag}) AS BIGINT) AS max_lag_days
+FROM {table}"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_LAG_CHECKS_SQL = _lag_check_sql()
