@@ -86,6 +86,23 @@ def campaign_daily(fm: DataFrame, campaign: str) -> DataFrame:
     return _daily_series(drill_down(fm, "campaign", campaign))
 
 
+def campaign_line_daily(fm: DataFrame, channel: str, tactic: str, state: str, campaign: str) -> DataFrame:
+    """Daily spend, revenue, reach and ROAS of one campaign line.
+
+    A campaign name can run under several channels, tactics and states; the
+    line fixes all four, so its series does not mix them.
+    """
+    line = fm
+    for column, value in (("channel", channel), ("tactic", tactic), ("state", state), ("campaign", campaign)):
+        line = drill_down(line, column, value)
+    return _daily_series(line)
+
+
+def state_tactic_metrics(fm: DataFrame) -> DataFrame:
+    """Spend, revenue and efficiency per (state, tactic); NULL keys left out."""
+    return to_output(breakdown_sums(fm, ["state", "tactic"]))
+
+
 def _mean_ranking(per_channel: DataFrame, key: str, extra: list[Column] | None = None) -> DataFrame:
     """Per ``key``: unweighted means of the per-channel ratios, ranked by roas.
 

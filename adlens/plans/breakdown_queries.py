@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import breakdowns as bd
 from adlens.operators import trends as tr
 from adlens.plans.data import MarketingData
-from adlens.plans.selections import ALWAYS_ON_CAMPAIGN, CAMPAIGN_SPEND_FLOOR, EXAMPLE_SELECTION
+from adlens.plans.selections import ALWAYS_ON_CAMPAIGN, ALWAYS_ON_LINE, CAMPAIGN_SPEND_FLOOR, EXAMPLE_SELECTION
 from adlens.plans.sql_base import (
     BUSINESS_CTE,
     CAMPAIGN_CTE,
@@ -263,3 +263,22 @@ FROM (
                sum(spend) AS s, sum(attributed_revenue) AS a
         FROM fm WHERE channel IS NOT NULL GROUP BY 1, 2, 3)
 )"""
+
+
+def state_tactic_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Spend, revenue and efficiency per (state, tactic) under the default selection."""
+    return bd.state_tactic_metrics(_fm(spark, path))
+
+
+STATE_TACTIC_METRICS_SQL = _DEFAULT + efficiency_sql("state, tactic")
+
+
+def campaign_line_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Daily spend, revenue and reach of one campaign line: the always-on
+    campaign's Facebook prospecting line in California."""
+    return bd.campaign_line_daily(_fm(spark, path), *ALWAYS_ON_LINE)
+
+
+CAMPAIGN_LINE_DAILY_SQL = _DEFAULT + _DAILY_SERIES.format(
+    pred="channel = '{}' AND tactic = '{}' AND state = '{}' AND campaign = '{}'".format(*ALWAYS_ON_LINE)
+)

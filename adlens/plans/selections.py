@@ -25,5 +25,8 @@ HOLIDAY_RANGE = (_dt.date(2024, 11, 1), _dt.date(2024, 12, 31))
 ALWAYS_ON_CAMPAIGN = "FB | Always-On | Prospecting | Broad US"
 BRAND_SEARCH_CAMPAIGN = "GGL | Search - Brand | Exact | Core Terms"
 
+# A campaign line for the line-level drill-down: channel, tactic, state, name.
+ALWAYS_ON_LINE = ("Facebook", "Prospecting", "CA", ALWAYS_ON_CAMPAIGN)
+
 # Campaign lines must spend at least this much to enter the revenue ranking.
 CAMPAIGN_SPEND_FLOOR = 1000.0
