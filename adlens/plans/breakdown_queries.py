@@ -136,14 +136,14 @@ CHANNEL_SPEND_SHARE_SQL = _DEFAULT + """SELECT channel, CAST(spend AS DOUBLE) AS
 FROM (SELECT channel, sum(spend) AS spend, sum(sum(spend)) OVER () AS total FROM fm GROUP BY channel)"""
 
 
-_STATE_MEANS = """SELECT state, sum(spend) AS spend, sum(attributed_revenue) AS attributed_revenue,
-       {mean_roas} AS roas, {mean_ctr} AS ctr
+_STATE_MEANS = f"""SELECT state, sum(spend) AS spend, sum(attributed_revenue) AS attributed_revenue,
+       {sorted_mean_sql('roas')} AS roas, {sorted_mean_sql('ctr')} AS ctr
 FROM (
   SELECT state, channel, sum(spend) AS spend, sum(attributed_revenue) AS attributed_revenue,
          CASE WHEN sum(spend) <> 0 THEN CAST(sum(attributed_revenue) AS DOUBLE) / CAST(sum(spend) AS DOUBLE) END AS roas,
          CASE WHEN sum(impressions) <> 0 THEN CAST(sum(clicks) AS DOUBLE) / CAST(sum(impressions) AS DOUBLE) END AS ctr
   FROM fm WHERE state IS NOT NULL GROUP BY state, channel
-) GROUP BY state""".format(mean_roas=sorted_mean_sql("roas"), mean_ctr=sorted_mean_sql("ctr"))
+) GROUP BY state"""
 
 
 def state_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -182,15 +182,15 @@ def tactic_roas_ranking(spark: SparkSession, path: str) -> DataFrame:
     return bd.tactic_roas_ranking(_fm(spark, path))
 
 
-TACTIC_ROAS_RANKING_SQL = _DEFAULT + """SELECT CAST(row_number() OVER (ORDER BY roas DESC NULLS LAST, tactic) AS INTEGER) AS rank,
+TACTIC_ROAS_RANKING_SQL = _DEFAULT + f"""SELECT CAST(row_number() OVER (ORDER BY roas DESC NULLS LAST, tactic) AS INTEGER) AS rank,
   tactic, roas
 FROM (
-  SELECT tactic, {mean_roas} AS roas FROM (
+  SELECT tactic, {sorted_mean_sql('roas')} AS roas FROM (
     SELECT tactic, channel,
            CASE WHEN sum(spend) <> 0 THEN CAST(sum(attributed_revenue) AS DOUBLE) / CAST(sum(spend) AS DOUBLE) END AS roas
     FROM fm WHERE tactic IS NOT NULL GROUP BY tactic, channel
   ) GROUP BY tactic
-)""".replace("{mean_roas}", sorted_mean_sql("roas"))
+)"""
 
 
 def _top(spark: SparkSession, path: str, by: str, n: int, floor: float = 0.0) -> DataFrame:
