@@ -105,3 +105,17 @@ def test_daily_join_broadcasts_the_measured_day_totals(data):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
     assert "CartesianProduct" not in final
+
+
+@pytest.mark.parametrize(
+    "query",
+    [model_queries.campaign_performance, model_queries.daily_by_channel, breakdown_queries.channel_metrics,
+     breakdown_queries.state_summary, breakdown_queries.channel_top_campaigns],
+)
+def test_fact_aggregations_combine_before_the_shuffle(spark, sf_small, query):
+    """A hot key (one campaign holding a large share of rows) is reduced to one
+    row per task by the partial aggregate before any row is shuffled."""
+    plan = plan_of(query(spark, sf_small))
+    scan_side = plan.split("Exchange hashpartitioning")[-1]
+    assert "Scan parquet" in scan_side or "FileScan" in scan_side
+    assert "partial_sum" in scan_side or "partial_avg" in scan_side
