@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,19 +28,31 @@ Window = tuple[_dt.date, _dt.date] | None
 LEDGER_TABLE = "business_daily"
 
 
-@dataclass(frozen=True)
 class Selection:
-    """The three tables a selection produces.
+    """The three tables a selection produces, each built when first used.
 
     ``fm``: marketing rows under every predicate.  ``fb``: ledger rows in the
     date range.  ``daily``: the enriched daily table in the date range, money
     still exact; its ad totals cover every ad row of each day.
     """
 
-    filters: Filters
-    fm: DataFrame
-    fb: DataFrame
-    daily: DataFrame
+    def __init__(self, data: MarketingData, filters: Filters):
+        self.data = data
+        self.filters = filters
+
+    @cached_property
+    def fm(self) -> DataFrame:
+        return filter_marketing(self.data.marketing(self.filters.window), self.filters)
+
+    @cached_property
+    def fb(self) -> DataFrame:
+        f = self.filters
+        return filter_dates(self.data.business(f.window), f.start, f.end)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        f = self.filters
+        return filter_dates(self.data.analysis(f.window), f.start, f.end)
 
 
 @dataclass
@@ -111,8 +124,4 @@ class MarketingData:
         """Apply one dashboard selection; unset dates default to the ledger span."""
         filters = filters or Filters()
         resolved = filters if filters.window is not None else filters.resolved(self.span)
-        window = resolved.window
-        fm = filter_marketing(self.marketing(window), resolved)
-        fb = filter_dates(self.business(window), resolved.start, resolved.end)
-        daily = filter_dates(self.analysis(window), resolved.start, resolved.end)
-        return Selection(resolved, fm, fb, daily)
+        return Selection(self, resolved)
