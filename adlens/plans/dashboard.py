@@ -68,6 +68,14 @@ def _row_mean_roas() -> Column:
     return div(F.sum("roas_sum"), F.sum("roas_count"))
 
 
+def dashboard_daily(data: MarketingData, cube: DataFrame, filters: flt.Filters) -> DataFrame:
+    """The enriched daily table in the selection's date range, from the cube's
+    day grain (every ad row of each day, selected or not)."""
+    days = cube.where(F.col("grain") == "day")
+    analysis = tr.daily_analysis(daily_model(data.business(), daily_sums(daily_channel_sums(days))))
+    return flt.filter_dates(analysis, filters.start, filters.end)
+
+
 def build_dashboard(
     data: MarketingData,
     filters: flt.Filters | None = None,
@@ -77,14 +85,14 @@ def build_dashboard(
     top_n: int = 10,
     min_campaign_spend: float = 0.0,
     cube: DataFrame | None = None,
-    keep_daily: bool = False,
+    daily: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every view of the dashboard for one selection, keyed by view name.
 
     ``channel`` and ``campaign`` are the drill-down picks; ``rank_by``,
     ``top_n`` and ``min_campaign_spend`` set the campaign ranking.  Pass a
-    materialised ``cube`` to share one pass over the ad rows; ``keep_daily``
-    caches the day-grain daily table that a dozen views read.
+    materialised ``cube`` to share one pass over the ad rows, and a cached
+    ``daily`` table (see :func:`dashboard_daily`) that a dozen views read.
     """
     resolved = (filters or flt.Filters()).resolved(data.span)
     lo, hi = resolved.start, resolved.end
@@ -96,9 +104,8 @@ def build_dashboard(
     fm_days = days.where(F.col("selected"))
     business = data.business()
     fb = flt.filter_dates(business, lo, hi)
-    daily = flt.filter_dates(tr.daily_analysis(daily_model(business, daily_sums(daily_channel_sums(days)))), lo, hi)
-    if keep_daily:
-        daily = daily.persist()
+    if daily is None:
+        daily = dashboard_daily(data, cube, resolved)
     campaigns = campaign_sums(lines)
     channels = bd.channel_metrics(fm)
     states = bd.state_summary(fm)
@@ -194,7 +201,12 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     folder = new_output_dir(spark, "dashboard")
     dashboard_cube(data.marketing(), resolved).write.mode("errorifexists").parquet(f"{folder}/cube")
     cube = spark.read.parquet(f"{folder}/cube").persist()
-    views = build_dashboard(data, resolved, cube=cube, keep_daily=True)
-    export_dashboard(spark, views, f"{folder}/reports")
-    threads = min(8, parallelism(spark))
-    return materialize_views(spark, views, f"{folder}/views", threads)
+    daily = dashboard_daily(data, cube, resolved).persist()
+    try:
+        views = build_dashboard(data, resolved, cube=cube, daily=daily)
+        export_dashboard(spark, views, f"{folder}/reports")
+        threads = min(8, parallelism(spark))
+        return materialize_views(spark, views, f"{folder}/views", threads)
+    finally:
+        daily.unpersist()
+        cube.unpersist()
