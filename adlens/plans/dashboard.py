@@ -193,7 +193,8 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
 
     Aggregates the exports once into the cube and writes it under the
     checkpoint folder, writes the three CSV reports and every view as a
-    Parquet table, and returns one row per view with its row count.
+    Parquet table, and returns one row per view with its row count and
+    location.  The cube and daily table are cached only for the refresh.
     """
     checkpoint_root(spark)
     data = MarketingData.from_folder(spark, path)
