@@ -119,3 +119,19 @@ def test_fact_aggregations_combine_before_the_shuffle(spark, sf_small, query):
     scan_side = plan.split("Exchange hashpartitioning")[-1]
     assert "Scan parquet" in scan_side or "FileScan" in scan_side
     assert "partial_sum" in scan_side or "partial_avg" in scan_side
+
+
+def test_threshold_alerts_default_to_the_benchmarks(data):
+    daily = data.analysis()
+    by_default = tr.threshold_alerts(daily).first()
+    by_percentile = tr.percentile_alerts(daily).first()
+    for c in ("high_spend_days", "low_roas_days", "low_conversion_days"):
+        assert by_default[c] == by_percentile[c]
+
+
+def test_half_open_date_range_falls_back_to_the_ledger_span(data):
+    from adlens import Filters
+
+    span = data.span
+    resolved = data.select(Filters(start="2024-06-01")).filters
+    assert (resolved.start, resolved.end) == span
