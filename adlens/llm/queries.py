@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.simhash import simhash_groups
 from adlens.llm.source_mix import source_mix
+from adlens.llm.toxicity import toxicity_model, toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +47,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash_groups(_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, by its text, by its metadata and by both."""
+    docs = _table(spark, folder, "documents")
+    scored = with_quality(docs, quality_model(docs, _table(spark, folder, "labels")))
+    return scored.select(
+        "document.doc_id",
+        F.col("scores.quality").alias("quality"),
+        (F.col("scores.quality") >= 0.5).alias("kept"),
+        F.col("scores.text").alias("text_quality"),
+        F.col("scores.metadata").alias("metadata_quality"),
+    )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity_scores(docs, toxicity_model(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
