@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
+from adlens.llm.repeats import repeat_report
 from adlens.llm.simhash import simhash_groups
 from adlens.llm.source_mix import source_mix
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
@@ -68,3 +69,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = toxicity_scores(docs, toxicity_model(docs, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, and what is left after passages of earlier documents are removed."""
+    return repeat_report(_table(spark, folder, "documents"))
