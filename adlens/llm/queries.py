@@ -16,6 +16,8 @@ from adlens.llm.repeats import repeat_report
 from adlens.llm.simhash import simhash_groups
 from adlens.llm.source_mix import source_mix
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
+from adlens.llm.warc import read_archives, write_archives
+from adlens.session import new_output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +76,11 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, and what is left after passages of earlier documents are removed."""
     return repeat_report(_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read these back and list their records."""
+    archives = write_archives(_table(spark, folder, "pages"), new_output_dir(spark, "web-archives"))
+    return read_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
