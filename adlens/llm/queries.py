@@ -7,9 +7,12 @@ row per document, page, piece or neighbour.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.packing import packed_documents
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.repeats import repeat_report
@@ -84,3 +87,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens; the tokenizer lies in TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_documents(_table(spark, folder, "documents"), tokenizer)
