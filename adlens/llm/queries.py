@@ -19,6 +19,7 @@ from adlens.llm.repeats import repeat_report
 from adlens.llm.simhash import simhash_groups
 from adlens.llm.source_mix import source_mix
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
+from adlens.llm.vector_search import nearest_neighbours
 from adlens.llm.warc import read_archives, write_archives
 from adlens.session import new_output_dir
 
@@ -93,3 +94,8 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens; the tokenizer lies in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packed_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector, among all."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
