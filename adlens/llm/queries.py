@@ -16,6 +16,7 @@ from adlens.llm.packing import packed_documents
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.repeats import repeat_report
+from adlens.llm.secret_scan import find_secrets
 from adlens.llm.simhash import simhash_groups
 from adlens.llm.source_mix import source_mix
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
@@ -99,3 +100,8 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector, among all."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in the documents that looks like a credential, and how likely it is one."""
+    return find_secrets(_table(spark, folder, "documents"))

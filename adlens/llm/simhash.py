@@ -150,3 +150,17 @@ def simhash_groups(
     first = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     group_of = stored(linked.join(first, "component").select("fingerprint", "component_id"), "fingerprint-groups")
     return prints.join(group_of, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents, with one of each near-duplicate group: the one with the smallest id, once.
+
+    All columns stay.  Rows without an id can't be told apart and all stay.
+    """
+    groups = simhash_groups(docs, shingle_words, radius, id_col, text_col)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("own_id")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("own_id"))
+    kept = rows.join(first, "own_id", "left_semi").dropDuplicates(["own_id"])
+    return kept.unionByName(rows.where("own_id IS NULL")).select("document.*")
