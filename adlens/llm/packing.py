@@ -26,7 +26,7 @@ from adlens.llm.tokens import WordTokenizer
 STEP = 8
 #: Groups in which the pieces of one length are ranked.
 GROUPS = 1024
-#: Documents encoded at once.
+#: Documents whose pieces are held at once.
 AT_ONCE = 500
 
 
@@ -53,8 +53,8 @@ def token_pieces(
         for batch in batches:
             for first in range(0, len(batch), AT_ONCE):
                 part, rows = batch.iloc[first : first + AT_ONCE], []
-                for doc, ids in zip(part["id"], encoder.encode(part["text"]), strict=True):
-                    ids += end
+                for doc, text in zip(part["id"], part["text"], strict=True):
+                    ids = encoder.encode(text) + end
                     for start in range(0, len(ids), size):
                         piece = ids[start : start + size]
                         row = (doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

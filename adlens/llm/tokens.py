@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words, and parts of words, that are remembered at once.
-REMEMBERED = 400_000
+#: Words, and parts of words, that are remembered at once: some 150 MB.
+REMEMBERED = 1_000_000
+
+
+class _Memory(dict):
+    """Results of a function by argument; a new argument calls it."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key):
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[key] = found = self.compute(key)
+        return found
 
 
 class WordTokenizer:
@@ -33,33 +47,22 @@ class WordTokenizer:
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = _Memory(self._word), _Memory(self._part)
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers in a row; none for NULL."""
-        split = [(text or "").encode().split() for text in texts]
-        for held in (self.words, self.parts):
-            if len(held) > REMEMBERED:
-                held.clear()
-        known = self.words
-        for word in set().union(*split) - known.keys():
-            known[word] = self._word(word.decode())
-        return [b"".join([known[w] for w in words]) for words in split]
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit numbers in a row; none for NULL."""
+        return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
 
-    def _word(self, word: str) -> bytes:
+    def _word(self, encoded: bytes) -> bytes:
+        word = encoded.decode()
         if word.isascii() and word.isalpha():
-            return self._part(word.lower())
+            return self.parts[word.lower()]
         if self.special.search(word):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        return b"".join([self._part(part) for part in self.cut.findall(plain)])
+        return b"".join([self.parts[part] for part in self.cut.findall(plain)])
 
     def _part(self, part: str) -> bytes:
-        if part in self.parts:
-            return self.parts[part]
         printable = part.isascii() and part.isprintable()
         signs = part if printable else self.as_bytes.pre_tokenize_str(part)[0][0]
-        ids = b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
-        self.parts[part] = ids
-        return ids
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
