@@ -9,8 +9,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words, and parts of words, that are remembered at once: some 150 MB.
-REMEMBERED = 1_000_000
+#: Words, and parts of words, that are remembered at once: some 100 MB.
+REMEMBERED = 600_000
 
 
 class _Memory(dict):
