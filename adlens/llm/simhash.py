@@ -14,6 +14,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from adlens.llm.components import connected_components
 from adlens.llm.tables import stored
@@ -76,7 +77,7 @@ def _under_masks(rows: DataFrame, masks: dict[int, list[int]]) -> DataFrame:
     return more.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
-@F.pandas_udf("array<struct<a:long,b:long>>")
+@F.pandas_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
 def _links_within(groups: pd.Series, radii: pd.Series) -> pd.Series:
     """For each group, links that join its fingerprints within the radius, one less than they are."""
 

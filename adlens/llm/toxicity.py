@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from adlens.llm.linear import LinearModel, fit, labelled_sample, ngrams, probability
 
@@ -21,7 +22,7 @@ def _features(text: str | None) -> np.ndarray:
     return ngrams((text or "").lower(), RUNS)[0]
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _packed_features(texts: pd.Series) -> pd.Series:
     return pd.Series([_features(t).tobytes() for t in texts])
 
