@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from adlens.functions.numeric import is_decimal_text
-from adlens.sources.exports import DATE_FORMAT, MEASURES, AdExport
+from adlens.operators.aggregates import to_output
+from adlens.sources.exports import DATE_FORMAT, MEASURES, AdExport, conform_export
 from adlens.sources.layout import BUSINESS_ALIASES, MARKETING_ALIASES, normalize_columns
 from adlens.sources.ledger import LEDGER_MEASURES
 
@@ -204,3 +205,31 @@ def export_lag_checks(exports: list[AdExport]) -> DataFrame:
             ).select(F.lit(e.channel).alias("channel"), "*")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def late_row_restatement(exports: list[AdExport]) -> DataFrame:
+    """How far late export rows restate past days, per report date and channel.
+
+    An export run is all rows of a channel pulled on one UTC day.  The
+    ``first_`` measures are the date's totals in the first run that covered it,
+    the ``final_`` ones its totals over all runs.  Rows are summed by run before
+    anything else, so no date is ever gathered row by row.
+    """
+    measures = ("impressions", "clicks", "spend", "attributed_revenue")
+    rows = reduce(
+        lambda a, b: a.unionByName(b), (conform_export(e.raw, e.channel, keep=("pulled_at",)) for e in exports)
+    )
+    pulled_day = F.floor(F.unix_seconds(F.col("pulled_at").cast("timestamp")) / F.lit(86400)).cast("int")
+    runs = rows.groupBy("date", "channel", F.date_from_unix_date(pulled_day).alias("run")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(m).alias(m) for m in measures]
+    )
+    days = runs.groupBy("date", "channel").agg(
+        F.min("run").alias("first_run"),
+        F.max("run").alias("last_run"),
+        F.sum("rows").alias("rows"),
+        F.min_by(F.struct("rows", *measures), "run").alias("first"),
+        *[F.sum(m).alias(m) for m in measures],
+    )
+    pairs = [(F.col(f"first.{m}").alias(f"first_{m}"), F.col(m).alias(f"final_{m}")) for m in measures]
+    late = (F.col("rows") - F.col("first.rows")).alias("late_rows")
+    return to_output(days.select("date", "channel", "first_run", "last_run", late, *[c for pair in pairs for c in pair]))

@@ -91,6 +91,19 @@ def day_of_week_performance(analysis: DataFrame) -> DataFrame:
     )
 
 
+def monthly_performance(analysis: DataFrame) -> DataFrame:
+    """Sums per calendar month, each year's months apart, and the blended ratios of these sums."""
+    sums = analysis.groupBy(F.trunc("date", "month").alias("month_start")).agg(
+        *[F.sum(c).alias(c) for c in ("spend", "total_revenue", "attributed_revenue", "new_customers")]
+    )
+    ratios = {
+        "roas": div("attributed_revenue", "spend"),
+        "mer": div("total_revenue", "spend"),
+        "cac": div("spend", "new_customers"),
+    }
+    return to_output(sums.withColumns(ratios)).orderBy("month_start")
+
+
 def weekly_performance(analysis: DataFrame, by_year: bool = False) -> DataFrame:
     """Sums and ROAS per ISO week number.
 

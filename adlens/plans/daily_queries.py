@@ -112,6 +112,20 @@ WEEKLY_PERFORMANCE_BY_YEAR_SQL = _DAILY + """SELECT CAST(isoyear(date) AS INTEGE
 FROM analysis GROUP BY 1, 2"""
 
 
+def monthly_performance(spark: SparkSession, path: str) -> DataFrame:
+    """Spend, revenue and blended efficiency per calendar month."""
+    return tr.monthly_performance(_analysis(spark, path))
+
+
+MONTHLY_PERFORMANCE_SQL = _DAILY + """SELECT CAST(date_trunc('month', date) AS DATE) AS month_start,
+  CAST(sum(spend) AS DOUBLE) AS spend, CAST(sum(total_revenue) AS DOUBLE) AS total_revenue,
+  CAST(sum(attributed_revenue) AS DOUBLE) AS attributed_revenue, CAST(sum(new_customers) AS BIGINT) AS new_customers,
+  CASE WHEN sum(spend) <> 0 THEN CAST(sum(attributed_revenue) AS DOUBLE) / CAST(sum(spend) AS DOUBLE) END AS roas,
+  CASE WHEN sum(spend) <> 0 THEN CAST(sum(total_revenue) AS DOUBLE) / CAST(sum(spend) AS DOUBLE) END AS mer,
+  CASE WHEN sum(new_customers) <> 0 THEN CAST(sum(spend) AS DOUBLE) / CAST(sum(new_customers) AS DOUBLE) END AS cac
+FROM analysis GROUP BY 1"""
+
+
 def unit_economics_summary(spark: SparkSession, path: str) -> DataFrame:
     """Means of the daily conversion rate, revenue per click, CPA and LTV."""
     return tr.unit_economics_summary(_analysis(spark, path))

@@ -79,11 +79,15 @@ class MarketingData:
         fmt: str = "parquet",
         exports: tuple[tuple[str, str], ...] = DEFAULT_EXPORTS,
         ledger: str = LEDGER_TABLE,
+        **options,
     ) -> MarketingData:
-        """Read ``<folder>/<table>.<fmt>`` for each export and the ledger."""
+        """Read ``<folder>/<table>.<fmt>`` for each export and the ledger.
+
+        ``options`` are those of ``read_table``, such as the CSV files' ``date_format``.
+        """
         return cls(
-            exports=read_exports(spark, folder, exports, fmt),
-            ledger_raw=read_table(spark, f"{folder}/{ledger}.{fmt}", fmt),
+            exports=read_exports(spark, folder, exports, fmt, **options),
+            ledger_raw=read_table(spark, f"{folder}/{ledger}.{fmt}", fmt, **options),
         )
 
     def marketing(self, window: Window = None) -> DataFrame:

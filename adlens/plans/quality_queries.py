@@ -120,3 +120,8 @@ FROM {table}"""
 
 
 EXPORT_LAG_CHECKS_SQL = _lag_check_sql()
+
+
+def late_row_restatement(spark: SparkSession, path: str) -> DataFrame:
+    """How much late export rows restated each day's ad totals."""
+    return qc.late_row_restatement(MarketingData.from_folder(spark, path).exports)

@@ -100,7 +100,7 @@ def write_model(data: MarketingData, folder: str, tables: tuple[str, ...] = MODE
     def marketing() -> None:
         (
             data.marketing()
-            .sortWithinPartitions("date")
+            .sortWithinPartitions("channel", "date")
             .write.mode("errorifexists")
             .partitionBy("channel")
             .parquet(f"{folder}/marketing")

@@ -64,6 +64,17 @@ def date_text(d: DateLike) -> str:
     return d.isoformat() if isinstance(d, _dt.date) else str(d)
 
 
+def in_window(lo: DateLike, hi: DateLike) -> Column:
+    """Whether the raw ``date`` text lies in an inclusive range.
+
+    Text that sorts before the year 1000 or after 2999, like ``31/12/2024``, is
+    no date in ISO form.  It passes, so that parsing fails on it instead of the
+    row being lost.
+    """
+    date = F.col("date")
+    return date.between(date_text(lo), date_text(hi)) | (date < "1000") | (date >= "3")
+
+
 def parse_date(c: str = "date") -> Column:
     """``yyyy-MM-dd`` text to a date; a malformed value fails the job, whatever
     the session's ANSI setting.
@@ -79,13 +90,30 @@ def parse_date(c: str = "date") -> Column:
     )
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read one raw table.  CSV is read with a header and every cell as text."""
+# Cells that spreadsheets and data tools write for a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
+
+
+def read_table(
+    spark: SparkSession, path: str, fmt: str = "parquet", date_format: str = DATE_FORMAT, **options
+) -> DataFrame:
+    """Read one raw table; ``options`` go to Spark's reader.
+
+    CSV is read with a header and every cell as text.  Quoted cells may hold
+    commas, line breaks and doubled quotes, and a missing-value token is NULL.
+    Dates in ``date_format`` become ISO text; one in another form stays as it
+    is, so that parsing reports it.
+    """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("inferSchema", False)
-        for k, v in options.items():
-            reader = reader.option(k, v)
-        return reader.csv(path)
+        plain = {"header": True, "inferSchema": False, "quote": '"', "escape": '"', "multiLine": True}
+        df = spark.read.options(**{**plain, **options}).csv(path)
+        cells = {c: F.col("`" + c.replace("`", "``") + "`") for c in df.columns}
+        known = {c: F.when(~cell.isin(*MISSING_TOKENS), cell) for c, cell in cells.items()}
+        if date_format != DATE_FORMAT:
+            for c in (c for c in known if c.strip().lower() == "date"):
+                iso = F.date_format(F.try_to_timestamp(known[c], F.lit(date_format)), DATE_FORMAT)
+                known[c] = F.coalesce(iso, F.concat(F.lit("not in the given form: "), known[c]))
+        return df.select(*[value.alias(c) for c, value in known.items()])
     reader = spark.read
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -96,13 +124,14 @@ def conform_export(
     raw: DataFrame,
     channel: str,
     window: tuple[DateLike, DateLike] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Normalise headers, coerce measures and stamp ``channel`` on one export.
 
     ``window`` keeps only report days in an inclusive range.  It is applied to
     the raw ``yyyy-MM-dd`` text before parsing, so Parquet row groups outside
     the range are skipped by the scan.  Columns other than the model's
-    (``notes``, ``pulled_at``) are dropped; a missing dimension is NULL and a
+    (``notes``, ``pulled_at``) are dropped unless named in ``keep``; a missing dimension is NULL and a
     missing measure is 0.
     """
     df = normalize_columns(raw, MARKETING_ALIASES)
@@ -110,8 +139,7 @@ def conform_export(
     if "date" not in present:
         raise ValueError(f"the {channel} export has no date column")
     if window is not None:
-        lo, hi = window
-        df = df.where(F.col("date").between(date_text(lo), date_text(hi)))
+        df = df.where(in_window(*window))
     cols = [parse_date("date").alias("date")]
     for d in DIMENSIONS:
         cols.append((F.col(d) if d in present else F.lit(None)).cast("string").alias(d))
@@ -120,6 +148,7 @@ def conform_export(
     for m in MONEY_MEASURES:
         cols.append((parse_money(m) if m in present else F.lit(0).cast(MONEY)).alias(m))
     cols.append(F.lit(channel).alias("channel"))
+    cols.extend(F.col(c) for c in keep)
     return df.select(*cols)
 
 
@@ -166,6 +195,7 @@ def read_exports(
     folder: str,
     tables: tuple[tuple[str, str], ...] = DEFAULT_EXPORTS,
     fmt: str = "parquet",
+    **options,
 ) -> list[AdExport]:
     """Read the named export tables (``<folder>/<name>.<fmt>``) of a data set."""
-    return [AdExport(channel, read_table(spark, f"{folder}/{name}.{fmt}", fmt)) for name, channel in tables]
+    return [AdExport(channel, read_table(spark, f"{folder}/{name}.{fmt}", fmt, **options)) for name, channel in tables]

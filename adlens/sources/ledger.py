@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.numeric import parse_count, parse_money
 from adlens.functions.ratios import ratio
-from adlens.sources.exports import DateLike, date_text, parse_date
+from adlens.sources.exports import DateLike, in_window, parse_date
 from adlens.sources.layout import BUSINESS_ALIASES, normalize_columns
 
 LEDGER_COUNTS = ("orders", "new_orders", "new_customers")
@@ -34,8 +34,7 @@ def business_rows(raw: DataFrame, window: tuple[DateLike, DateLike] | None = Non
     if missing:
         raise ValueError("the business ledger lacks the column(s): " + ", ".join(missing))
     if window is not None:
-        lo, hi = window
-        df = df.where(F.col("date").between(date_text(lo), date_text(hi)))
+        df = df.where(in_window(*window))
     typed = df.select(
         parse_date("date").alias("date"),
         *[parse_count(c).alias(c) for c in LEDGER_COUNTS],

@@ -43,7 +43,7 @@ def write_report(
     tables of bounded size (day or channel grain).  Large tables are written in
     parallel, one part file per partition.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)

@@ -14,20 +14,22 @@ def export_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A file stream over the export files in ``folder`` matching ``name_glob``.
+    """A file stream over the export in ``folder`` that matches ``name_glob``.
 
-    New files are picked up in the order they appear; ``max_files_per_trigger``
-    bounds the size of each micro-batch.  The schema is taken from the files
-    already present.
+    An export is a single file or a folder of part files.  New files are picked
+    up in the order they appear; ``max_files_per_trigger`` bounds the size of
+    each micro-batch.  The schema is taken from the files already present; an
+    export without any is an error.
     """
+    # A stream source takes a plain path for a folder only, but a pattern for either.
+    if name_glob and not any(sign in name_glob for sign in "*?[{"):
+        name_glob = f"{name_glob[:-1]}[{name_glob[-1]}]"
     pattern = f"{folder}/{name_glob}" if name_glob else folder
     schema = spark.read.format(fmt).load(pattern).schema
     reader = spark.readStream.schema(schema).format(fmt)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(pattern)
 
 
 # A streamed export: (folder, file-name glob or None for every file, channel).

@@ -43,7 +43,9 @@ class KeyedLog:
         """Every stored row with its version; empty before the first write."""
         try:
             return self.spark.read.schema(self.stored_schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.stored_schema)
 
     def current(self) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from compare import same_rows
 from pyspark.sql import functions as F
 
 from adlens import MarketingData
@@ -29,10 +30,6 @@ def _key(row):
     return tuple("" if v is None else str(v) for v in row)
 
 
-def same_rows(a, b):
-    return sorted((tuple(r) for r in a.collect()), key=_key) == sorted((tuple(r) for r in b.collect()), key=_key)
-
-
 def test_csv_report_round_trip_keeps_text_exactly(spark, scratch_dir):
     df = spark.createDataFrame(
         [(n, i, i * 0.1 if i % 2 else None, dt.date(2024, 1, 1 + i)) for i, n in enumerate(NAMES)],
