@@ -94,7 +94,7 @@ def _passage_rows(passage: int):
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id and text of each document; the text's hash tells rows apart that share an id."""
     return docs.select(
-        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+        F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
 
 
@@ -104,23 +104,9 @@ def _in_several(rows: DataFrame, keys: list[str]) -> DataFrame:
     return ends.where("first_id < last_id").drop("last_id")
 
 
-def _around_seeds(docs: DataFrame, passage: int, id_col: str, text_col: str) -> DataFrame:
-    """The few documents that share seeds with others, with their texts and the places of these seeds."""
-    texts = _keyed(docs, id_col, text_col).where("id IS NOT NULL")
-    seeds = stored(texts.mapInPandas(_seed_rows(passage), "id long, text_hash long, seed long, at int"), "seeds")
-    shared = seeds.join(_in_several(seeds, ["seed"]), "seed").groupBy("id", "text_hash")
-    return stored(texts.join(shared.agg(F.collect_set("at").alias("seeds")), ["id", "text_hash"]), "texts-around-seeds")
-
-
-def _extended(around: DataFrame, passage: int) -> DataFrame:
-    """Where documents repeat earlier ones: rows (id, text_hash, ``starts``)."""
-    schema = "id long, text_hash long, hash1 long, hash2 long, at int"
-    passages = stored(around.mapInPandas(_passage_rows(passage), schema), "passages")
-    repeats = passages.join(_in_several(passages, ["hash1", "hash2"]), ["hash1", "hash2"]).where("first_id < id")
-    return repeats.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
-
-
-def repeated_passages(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Where documents repeat earlier ones.
 
     One row (id, text_hash, ``starts``) for each document with a passage of
@@ -128,7 +114,14 @@ def repeated_passages(docs: DataFrame, passage: int = 50, id_col: str = "doc_id"
     smaller id; ``starts`` holds the positions of all such passages, counted in
     words.  ``passage`` must exceed the length of a seed.
     """
-    return _extended(_around_seeds(docs, passage, id_col, text_col), passage)
+    texts = _keyed(docs, id_col, text_col).where("id IS NOT NULL")
+    seeds = stored(texts.mapInPandas(_seed_rows(passage), "id long, text_hash int, seed long, at int"), "seeds")
+    shared = seeds.join(_in_several(seeds, ["seed"]), "seed").groupBy("id", "text_hash")
+    around = texts.join(shared.agg(F.collect_set("at").alias("seeds")), ["id", "text_hash"])
+    schema = "id long, text_hash int, hash1 long, hash2 long, at int"
+    passages = stored(around.mapInPandas(_passage_rows(passage), schema), "passages")
+    repeats = passages.join(_in_several(passages, ["hash1", "hash2"]), ["hash1", "hash2"]).where("first_id < id")
+    return repeats.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
 
 
 def _kept_words(text: str | None, starts: np.ndarray, passage: int) -> list[bytes]:
@@ -151,8 +144,8 @@ def cut_texts(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_c
         left = [_kept_words(t, s, passage) for t, s in zip(texts, starts, strict=True)]
         return pd.DataFrame({"kept_text": [b" ".join(w).decode() for w in left], "n_kept": [len(w) for w in left]})
 
-    around = _around_seeds(docs, passage, id_col, text_col)
-    cut = around.drop("seeds").join(_extended(around, passage), ["id", "text_hash"])
+    repeats = stored(repeated_passages(docs, passage, id_col, text_col), "repeats")
+    cut = _keyed(docs, id_col, text_col).join(repeats, ["id", "text_hash"])
     return cut.select("id", "text_hash", kept("text", "starts").alias("cut")).select("id", "text_hash", "cut.*")
 
 
