@@ -166,14 +166,14 @@ def repeat_report(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", te
         "id",
         "text_hash",
         F.size(tokens).cast("long").alias("n_words"),
-        F.sha2(F.array_join(tokens, " ").cast("binary"), 256).alias("whole_sha256"),
+        F.unhex(F.sha2(F.array_join(tokens, " ").cast("binary"), 256)).alias("whole_sha256"),
     )
     cut = cut_texts(docs, passage, id_col, text_col).select(
-        "id", "text_hash", "n_kept", F.sha2(F.col("kept_text").cast("binary"), 256).alias("cut_sha256")
+        "id", "text_hash", "n_kept", F.unhex(F.sha2(F.col("kept_text").cast("binary"), 256)).alias("cut_sha256")
     )
     return whole.join(cut.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"], "left").select(
         F.col("id").alias(id_col),
         "n_words",
         (F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
-        F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
+        F.lower(F.hex(F.coalesce("cut_sha256", "whole_sha256"))).alias("kept_sha256"),
     )
