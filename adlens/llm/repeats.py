@@ -20,8 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from adlens.llm.tables import stored, words
 
@@ -44,8 +46,19 @@ def _runs(hashes: np.ndarray, length: int, multiplier: int) -> np.ndarray:
         return (sums[length:] - sums[:-length]) * back[: n - length + 1]
 
 
-def _word_hashes(text: str | None) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in (text or "").encode().split()], np.uint64)
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed, so that joins move less between executors; NULL becomes the empty text."""
+    compressor = zstandard.ZstdCompressor()
+    return texts.map(lambda text: compressor.compress((text or "").encode()))
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in text.split()], np.uint64)
 
 
 def _seeds(hashes: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +83,7 @@ def _per_document(batches: Iterator[pd.DataFrame], rows_of) -> Iterator[pd.DataF
 
 def _seed_rows(passage: int):
     def of(doc) -> dict[str, np.ndarray]:
-        hashes = _word_hashes(doc.text)
+        hashes = _word_hashes((doc.text or "").encode())
         if len(hashes) < passage:
             return {}
         runs, chosen = _seeds(hashes, passage)
@@ -82,11 +95,13 @@ def _seed_rows(passage: int):
 
 def _passage_rows(passage: int):
     def of(doc) -> dict[str, np.ndarray]:
-        hashes = _word_hashes(doc.text)
+        hashes = _word_hashes(_unpacked(doc.text))
         _, chosen = _seeds(hashes, passage)
         starts = np.flatnonzero(np.isin(chosen, doc.seeds))
-        both = [_runs(hashes, passage, m)[starts].astype(np.int64) for m in MULTIPLIERS]
-        return {"hash1": both[0], "hash2": both[1], "at": starts.astype(np.int32)}
+        hash1, hash2 = (_runs(hashes, passage, m)[starts] for m in MULTIPLIERS)
+        # 96 bits tell 10 ** 12 passages apart; the high bits of such a hash depend on all of the words.
+        high = (hash2 >> np.uint64(32)).astype(np.uint32)
+        return {"hash1": hash1.astype(np.int64), "hash2": high.view(np.int32), "at": starts.astype(np.int32)}
 
     return lambda batches: _per_document(batches, of)
 
@@ -117,15 +132,15 @@ def repeated_passages(
     texts = _keyed(docs, id_col, text_col).where("id IS NOT NULL")
     seeds = stored(texts.mapInPandas(_seed_rows(passage), "id long, text_hash int, seed long, at int"), "seeds")
     shared = seeds.join(_in_several(seeds, ["seed"]), "seed").groupBy("id", "text_hash")
-    around = texts.join(shared.agg(F.collect_set("at").alias("seeds")), ["id", "text_hash"])
-    schema = "id long, text_hash int, hash1 long, hash2 long, at int"
+    around = texts.withColumn("text", _packed("text")).join(shared.agg(F.collect_set("at").alias("seeds")), ["id", "text_hash"])
+    schema = "id long, text_hash int, hash1 long, hash2 int, at int"
     passages = stored(around.mapInPandas(_passage_rows(passage), schema), "passages")
     repeats = passages.join(_in_several(passages, ["hash1", "hash2"]), ["hash1", "hash2"]).where("first_id < id")
     return repeats.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
 
 
-def _kept_words(text: str | None, starts: np.ndarray, passage: int) -> list[bytes]:
-    tokens = (text or "").encode().split()
+def _kept_words(text: bytes, starts: np.ndarray, passage: int) -> list[bytes]:
+    tokens = text.split()
     change = np.zeros(len(tokens) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, np.asarray(starts) + passage, -1)
@@ -141,11 +156,11 @@ def cut_texts(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_c
 
     @F.pandas_udf("struct<kept_text:string,n_kept:long>")
     def kept(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        left = [_kept_words(t, s, passage) for t, s in zip(texts, starts, strict=True)]
+        left = [_kept_words(_unpacked(t), s, passage) for t, s in zip(texts, starts, strict=True)]
         return pd.DataFrame({"kept_text": [b" ".join(w).decode() for w in left], "n_kept": [len(w) for w in left]})
 
     repeats = stored(repeated_passages(docs, passage, id_col, text_col), "repeats")
-    cut = _keyed(docs, id_col, text_col).join(repeats, ["id", "text_hash"])
+    cut = _keyed(docs, id_col, text_col).withColumn("text", _packed("text")).join(repeats, ["id", "text_hash"])
     return cut.select("id", "text_hash", kept("text", "starts").alias("cut")).select("id", "text_hash", "cut.*")
 
 
