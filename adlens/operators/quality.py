@@ -20,9 +20,9 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from adlens.functions.numeric import is_decimal_text
 from adlens.operators.aggregates import to_output
-from adlens.sources.exports import DATE_FORMAT, MEASURES, AdExport, conform_export
-from adlens.sources.layout import BUSINESS_ALIASES, MARKETING_ALIASES, normalize_columns
-from adlens.sources.ledger import LEDGER_MEASURES
+from adlens.sources.exports import COUNT_MEASURES, DATE_FORMAT, MEASURES, AdExport, conform_export, with_row_metrics
+from adlens.sources.layout import BUSINESS_ALIASES, MARKETING_ALIASES, normalize_columns, normalize_name
+from adlens.sources.ledger import LEDGER_COUNTS, LEDGER_MEASURES
 
 
 def row_fingerprint(df: DataFrame) -> Column:
@@ -233,3 +233,99 @@ def late_row_restatement(exports: list[AdExport]) -> DataFrame:
     pairs = [(F.col(f"first.{m}").alias(f"first_{m}"), F.col(m).alias(f"final_{m}")) for m in measures]
     late = (F.col("rows") - F.col("first.rows")).alias("late_rows")
     return to_output(days.select("date", "channel", "first_run", "last_run", late, *[c for pair in pairs for c in pair]))
+
+
+def _loaded_columns(raw: DataFrame) -> dict[str, str]:
+    """Headers, as stored, of the date and the measures that a load reads, with the model's name of each."""
+    aliases = MARKETING_ALIASES | BUSINESS_ALIASES
+    names = {c: aliases.get(normalize_name(c), normalize_name(c)) for c in raw.columns}
+    return {c: name for c, name in names.items() if name in ("date", *MEASURES, *LEDGER_MEASURES)}
+
+
+def _malformed_date(cell: Column) -> Column:
+    """Whether a cell is text other than a calendar day written yyyy-MM-dd."""
+    written = cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return cell.isNotNull() & ~(written & cell.try_cast("date").isNotNull())
+
+
+def _out_of_range(cell: Column, name: str) -> Column:
+    """Whether a cell is a number that the model's column of this name cannot hold."""
+    value = cell.try_cast("decimal(38,4)")
+    if name in COUNT_MEASURES + LEDGER_COUNTS:
+        beyond = (value > F.lit(2**63 - 1)) | (value < F.lit(-(2**63)))
+    else:
+        beyond = F.abs(value) >= F.lit(10**14)
+    return is_decimal_text(cell) & F.coalesce(beyond, F.abs(cell.try_cast("double")) > 1)
+
+
+def load_loss_checks(sources: dict[str, DataFrame]) -> DataFrame:
+    """What a load would lose, per source and column.
+
+    Counts dates that are no calendar day written yyyy-MM-dd, numbers too large
+    for their column, and formatted amounts (``$1,234.50``, ``12.00 USD``),
+    which a load reads as 0, with their sum.  Nothing fails on a fault, and
+    each source is read once.
+    """
+    none = F.lit(0).cast("bigint")
+    parts = []
+    for source, raw in sources.items():
+        checks = []
+        for header, name in _loaded_columns(raw).items():
+            cell = F.col(f"`{header}`")
+            if name == "date":
+                counts = (F.count_if(_malformed_date(cell)), none, none, F.lit(0.0))
+            else:
+                bare = F.regexp_replace(cell, "[$,]|USD", "")
+                formatted = ~is_decimal_text(cell) & is_decimal_text(bare)
+                amount = F.sum(F.when(formatted, bare.try_cast("decimal(28,6)"))).cast("double")
+                out_of_range = F.count_if(_out_of_range(cell, name))
+                counts = (none, out_of_range, F.count_if(formatted), F.coalesce(amount, F.lit(0.0)))
+            labels = ("malformed_dates", "out_of_range", "formatted_cells", "formatted_amount")
+            named = [c.alias(label) for c, label in zip(counts, labels)]
+            checks.append(F.struct(F.lit(header).alias("column_name"), F.count(F.lit(1)).alias("rows"), *named))
+        found = raw.agg(F.array(*checks).alias("checks"))
+        parts.append(found.select(F.lit(source).alias("source"), F.inline("checks")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def rows_to_quarantine(sources: dict[str, DataFrame]) -> DataFrame:
+    """Rows with a malformed date or a number too large for its column, as (source, row in JSON)."""
+    parts = []
+    for source, raw in sources.items():
+        faults = [
+            _malformed_date(F.col(f"`{c}`")) if name == "date" else _out_of_range(F.col(f"`{c}`"), name)
+            for c, name in _loaded_columns(raw).items()
+        ]
+        faulty = raw.where(reduce(lambda a, b: a | b, (F.coalesce(f, F.lit(False)) for f in faults)))
+        row = F.to_json(F.struct(*[f"`{c}`" for c in raw.columns]), {"ignoreNullFields": "false"})
+        parts.append(faulty.select(F.lit(source).alias("source"), row.alias("row")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def distinct_export_rows(exports: list[AdExport]) -> DataFrame:
+    """The marketing table with each stored export row once, and ``copies``, how often it was loaded.
+
+    Rows are the same when all their stored columns are, also those that the
+    model leaves out.  Copies are counted map-side, before the shuffle.
+    """
+    marked = [
+        conform_export(e.raw.withColumn("fingerprint", F.unhex(row_fingerprint(e.raw))), e.channel, keep=("fingerprint",))
+        for e in exports
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b), marked)
+    once = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    return with_row_metrics(once.drop("fingerprint"))
+
+
+def double_load_correction(distinct_rows: DataFrame) -> DataFrame:
+    """Per date and channel with repeated rows: totals as loaded and with each row once.
+
+    Takes the result of :func:`distinct_export_rows`.
+    """
+    sums = []
+    for m in MEASURES:
+        kind = "bigint" if m in COUNT_MEASURES else "decimal(38,4)"
+        sums.append(F.sum(F.col(m) * F.col("copies")).cast(kind).alias(f"loaded_{m}"))
+        sums.append(F.sum(m).alias(f"corrected_{m}"))
+    repeated = F.sum(F.col("copies") - 1).alias("repeated_rows")
+    return to_output(distinct_rows.groupBy("date", "channel").agg(repeated, *sums).where("repeated_rows > 0"))

@@ -154,3 +154,15 @@ def business_insights(fm: DataFrame, fb: DataFrame) -> DataFrame:
         "attribution_pct", "attribution_label", "avg_order_value", "total_orders", "total_new_customers",
         "best_channel", "best_roas", "overall_roas", "mer", "cac",
     )
+
+
+def kpi_change(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Two one-row KPI summaries side by side: one row per metric with its change and rate of change."""
+
+    def metrics(kpis: DataFrame, name: str) -> DataFrame:
+        pairs = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in KPI_COLUMNS)
+        return kpis.select(F.expr(f"stack({len(KPI_COLUMNS)}, {pairs}) AS (metric, {name})"))
+
+    change = F.col("current") - F.col("previous")
+    both = metrics(current, "current").join(metrics(previous, "previous"), "metric")
+    return both.withColumns({"change": change, "change_rate": div(change, "previous")})

@@ -1,7 +1,7 @@
 """Daily analysis: calendar parts, profitability, customer mix, unit economics,
 weekly and weekday views, percentile benchmarks, alerts and histograms.
 
-Everything here runs on the daily table: one row per ledger row, a few
+All but the alerts on single campaigns run on the daily table: one row per ledger row, a few
 thousand rows however large the ad data grows.  That bound is what makes the
 global windows and exact percentiles below safe.
 
@@ -286,3 +286,32 @@ def channel_week_over_week(fm: DataFrame) -> DataFrame:
         (F.col("spend") - F.lag("spend").over(w)).alias("spend_change"),
         (F.col("roas") - F.lag("roas").over(w)).alias("roas_change"),
     ).orderBy("channel", "week_year", "week")
+
+
+def campaign_spend_anomalies(marketing: DataFrame, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Days on which a campaign's spend departs sharply from its own last ``days`` days.
+
+    Days without rows between a campaign's first and last date count as 0.  The
+    windows run over day totals, so a campaign never has more rows in one than
+    it has days.
+    """
+    campaign = Window.partitionBy("channel", "campaign").orderBy("date")
+    totals = marketing.groupBy("channel", "campaign", "date").agg(F.sum("spend").cast("double").alias("total"))
+    until = F.coalesce(F.date_sub(F.lead("date").over(campaign), 1), F.col("date"))
+    every_day = totals.withColumn("until", until).select(
+        "channel", "campaign", F.col("date").alias("from"), "total", F.explode(F.sequence("date", "until")).alias("date")
+    )
+    spend = F.when(F.col("date") == F.col("from"), F.col("total")).otherwise(0.0)
+    before = campaign.rowsBetween(-days, -1)
+    known = every_day.withColumn("spend", spend).withColumns(
+        {
+            "earlier": F.count("spend").over(before),
+            "expected_spend": F.avg("spend").over(before),
+            "sd": F.stddev_pop("spend").over(before),
+        }
+    )
+    departure = F.col("spend") - F.col("expected_spend")
+    sharp = known.where((F.col("earlier") == days) & (F.col("sd") > 0) & (F.abs(departure) > deviations * F.col("sd")))
+    return sharp.select(
+        "channel", "campaign", "date", "spend", "expected_spend", (departure / F.col("sd")).alias("deviations")
+    )

@@ -282,3 +282,8 @@ def campaign_line_daily(spark: SparkSession, path: str) -> DataFrame:
 CAMPAIGN_LINE_DAILY_SQL = _DEFAULT + _DAILY_SERIES.format(
     pred="channel = '{}' AND tactic = '{}' AND state = '{}' AND campaign = '{}'".format(*ALWAYS_ON_LINE)
 )
+
+
+def campaign_spend_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Days on which a campaign spent far more or less than in its last four weeks."""
+    return tr.campaign_spend_anomalies(MarketingData.from_folder(spark, path).marketing())

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import quality as qc
-from adlens.plans.data import MarketingData
+from adlens.plans.data import LEDGER_TABLE, MarketingData
 from adlens.plans.sql_base import is_number_sql
+from adlens.session import new_output_dir
+from adlens.sources.exports import DEFAULT_EXPORTS
 
 # Export table, channel and the header each measure arrives under (None: absent).
 _EXPORT_MEASURES = (
@@ -125,3 +127,18 @@ EXPORT_LAG_CHECKS_SQL = _lag_check_sql()
 def late_row_restatement(spark: SparkSession, path: str) -> DataFrame:
     """How much late export rows restated each day's ad totals."""
     return qc.late_row_restatement(MarketingData.from_folder(spark, path).exports)
+
+
+def load_loss_checks(spark: SparkSession, path: str) -> DataFrame:
+    """What a load would lose per source and column; faulty rows go to a quarantine table."""
+    data = MarketingData.from_folder(spark, path)
+    sources = {table: e.raw for (table, _), e in zip(DEFAULT_EXPORTS, data.exports)} | {LEDGER_TABLE: data.ledger_raw}
+    qc.rows_to_quarantine(sources).write.parquet(new_output_dir(spark, "quarantine"))
+    return qc.load_loss_checks(sources)
+
+
+def double_load_correction(spark: SparkSession, path: str) -> DataFrame:
+    """Write the marketing table with each export row once; report the days that repeats had overstated."""
+    corrected = new_output_dir(spark, "corrected-marketing")
+    qc.distinct_export_rows(MarketingData.from_folder(spark, path).exports).write.parquet(corrected)
+    return qc.double_load_correction(spark.read.parquet(corrected))

@@ -6,9 +6,12 @@ daily table follow only its date range.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import summary as sm
+from adlens.operators.filters import Filters
 from adlens.plans.data import MarketingData, Selection
 from adlens.plans.selections import EXAMPLE_SELECTION
 from adlens.plans.sql_base import (
@@ -170,3 +173,23 @@ def filtered_business_insights(spark: SparkSession, path: str) -> DataFrame:
 
 
 FILTERED_BUSINESS_INSIGHTS_SQL = _SELECTED + _insights_sql()
+
+
+def period_change(data: MarketingData, start: dt.date, end: dt.date) -> DataFrame:
+    """Headline KPIs from ``start`` to ``end`` against the equally long period before.
+
+    As in the default selection, ad rows outside the ledger's span do not count.
+    """
+    first, last = data.span
+    length = end - start + dt.timedelta(days=1)
+
+    def kpis(lo: dt.date, hi: dt.date) -> DataFrame:
+        sel = data.select(Filters(start=max(lo, first), end=min(hi, last)))
+        return sm.kpi_summary(sel.fm, sel.fb)
+
+    return sm.kpi_change(kpis(start, end), kpis(start - length, end - length))
+
+
+def kpi_period_change(spark: SparkSession, path: str) -> DataFrame:
+    """Headline KPIs of the last quarter of 2025 against the 92 days before it."""
+    return period_change(MarketingData.from_folder(spark, path), dt.date(2025, 10, 1), dt.date(2025, 12, 31))

@@ -11,10 +11,17 @@ from pyspark.errors import AnalysisException
 
 from adlens.operators.filters import Filters
 from adlens.operators.model import daily_by_channel
-from adlens.operators.quality import late_row_restatement
-from adlens.operators.trends import monthly_performance
+from adlens.operators.quality import (
+    distinct_export_rows,
+    double_load_correction,
+    late_row_restatement,
+    load_loss_checks,
+    rows_to_quarantine,
+)
+from adlens.operators.trends import campaign_spend_anomalies, monthly_performance
 from adlens.plans.data import MarketingData
 from adlens.plans.store import write_model
+from adlens.plans.summary_queries import period_change
 from adlens.sources.exports import AdExport, read_table
 from adlens.streaming.daily_totals import streaming_daily_channel_totals
 from compare import same_rows
@@ -89,3 +96,57 @@ def test_stored_marketing_files_are_sorted_by_date(spark, sf_small, scratch_dir)
         dates = pq.ParquetFile(file).read(columns=["date"])["date"].to_pylist()
         assert dates == sorted(dates)
     assert files
+
+
+def test_load_losses_are_counted_and_quarantined(spark):
+    # Deliberately faulty cells, made up for this test.
+    faulty = [
+        _row("30/12/2024", "$1,234.50"),
+        _row("2023-02-30", "12.00 USD"),
+        _row("2024-01-01", "1e14", clicks="9223372036854775808"),
+        _row("2024-01-01", "-99999999999999.5", clicks="1e400"),
+        _row(None, None, clicks="many"),
+    ]
+    sources = {"ads": spark.createDataFrame(faulty, EXPORT), "ledger": _ledger(spark, "2024-01-01")}
+    rows = {(r["source"], r["column_name"]): tuple(r)[2:] for r in load_loss_checks(sources).collect()}
+    assert rows["ads", "date"] == (5, 2, 0, 0, 0.0)
+    assert rows["ads", "spend"] == (5, 0, 1, 2, 1246.5)
+    assert rows["ads", "clicks"] == (5, 0, 2, 0, 0.0)
+    assert rows["ads", "impression"] == rows["ads", "attributed_revenue"] == (5, 0, 0, 0, 0.0)
+    assert len(rows) == 5 + 7 and rows["ledger", "num_orders"] == (1, 0, 0, 0, 0.0)
+    assert rows_to_quarantine(sources).count() == 4
+
+
+def test_rows_loaded_twice_count_once(spark):
+    later = dt.datetime(2024, 1, 3, 6)
+    rows = [_row("2024-01-01")] * 3 + [_row("2024-01-01", pulled=later), _row("2024-01-02")]
+    once = distinct_export_rows([AdExport("Facebook", spark.createDataFrame(rows, EXPORT))])
+    assert once.count() == 3
+    assert [tuple(r) for r in double_load_correction(once).collect()] == [
+        (dt.date(2024, 1, 1), "Facebook", 2, 400, 200, 8, 4, 40.0, 20.0, 120.0, 60.0)
+    ]
+
+
+def test_kpis_against_the_period_before(spark):
+    raw = spark.createDataFrame([_row("2024-01-02"), _row("2024-01-03", "20"), _row("2024-01-04", "20")], EXPORT)
+    data = MarketingData([AdExport("Facebook", raw)], _ledger(spark, "2024-01-02", "2024-01-03", "2024-01-04"))
+    rows = {r["metric"]: tuple(r)[1:] for r in period_change(data, dt.date(2024, 1, 3), dt.date(2024, 1, 4)).collect()}
+    assert len(rows) == 10
+    assert rows["total_spend"] == (40.0, 10.0, 30.0, 3.0)
+    assert rows["total_orders"] == (8.0, 4.0, 4.0, 1.0)
+    assert rows["overall_roas"] == (1.5, 3.0, -1.5, -0.5)
+    empty = period_change(data, dt.date(2025, 1, 1), dt.date(2025, 1, 2)).collect()
+    assert {tuple(r)[1:] for r in empty} == {(0.0, 0.0, 0.0, None)}
+
+
+def test_campaign_days_far_from_their_last_four_weeks(spark):
+    def day(n):
+        return dt.date(2024, 1, 1) + dt.timedelta(days=n)
+
+    # 28 days of 9 and 11 by turns, a usual day, a day without rows, and a usual day again.
+    spend = {n: "9" if n % 2 else "11" for n in range(29)} | {30: "9"}
+    raw = spark.createDataFrame([_row(str(day(n)), s) for n, s in spend.items()], EXPORT)
+    marketing = MarketingData([AdExport("Facebook", raw)], _ledger(spark, "2024-01-01")).marketing()
+    (found,) = campaign_spend_anomalies(marketing).collect()
+    assert (found["date"], found["spend"]) == (day(29), 0.0)
+    assert (found["expected_spend"], found["deviations"]) == (pytest.approx(10.0), pytest.approx(-10.0))
