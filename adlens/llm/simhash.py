@@ -87,7 +87,8 @@ def _links_within(groups: pd.Series, radii: pd.Series) -> pd.Series:
             front, rest = [int(rest[0])], rest[1:]
             root = front[0]
             while front and len(rest):
-                near = np.bitwise_count(rest ^ np.int64(front.pop())) <= radius
+                differing = (rest ^ np.int64(front.pop())).view(np.uint64)
+                near = np.bitwise_count(differing) <= radius
                 front += (linked := rest[near].tolist())
                 found += [(root, x) for x in linked]
                 rest = rest[~near]

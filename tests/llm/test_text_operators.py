@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.repeats import repeat_report
 from adlens.llm.secret_scan import REDACTED, find_secrets, without_secrets
-from adlens.llm.simhash import covering_masks, simhash_groups, without_near_duplicates
+from adlens.llm.simhash import _links_within, covering_masks, simhash_groups, without_near_duplicates
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
 
 WORDS = "river stone maple winter silver garden thunder pocket lantern window yellow bridge candle forest".split()
@@ -66,6 +67,17 @@ def test_any_pair_within_the_radius_meets_under_a_mask():
         assert all(m.bit_count() > 28 for m in masks)
 
 
+@pytest.mark.parametrize("base", [0, 0x0123456789ABCDEF])
+def test_the_highest_bit_counts_like_any_other(spark, base):
+    """Fingerprints that differ in bit 63 and up to two others are linked if at most two bits differ."""
+    others = [(), *combinations(range(63), 1), *combinations(range(63), 2)]
+    signed = lambda bits: int(np.uint64(bits).astype(np.int64))
+    pairs = [([signed(base), signed(base ^ sum(1 << b for b in (63, *more)))], len(more) < 2) for more in others]
+    table = spark.createDataFrame(pairs, "pair array<long>, near boolean")
+    linked = table.select("near", F.size(_links_within("pair", F.lit(2))).alias("links"))
+    assert linked.where(F.col("near") != (F.col("links") == 1)).count() == 0
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(documents):
     base = _prose(1, 400).split()
     edited = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 400, 8)]
