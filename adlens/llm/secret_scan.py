@@ -26,6 +26,8 @@ from adlens.llm.tables import let, stored, words
 
 #: What a key is made of, after an assignment sign or on its own.
 VALUE = r"""(?:(?<=[=:])|(?<=[=:]["']))[A-Za-z0-9+/_.~-]{8,}={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"""
+#: What precedes a value's own name in a query string, JSON or a connection string.
+OTHER_FIELDS = "^.*[?&,;](?=.*[=:][^=])"
 #: Forms that vendors give their keys.
 KEY_FORMS = (
     "AKIA[0-9A-Z]{16}",
@@ -56,13 +58,14 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Everything in the texts that might be a key.
 
     Rows (id, ``at``, ``value``, ``word``, ``before``, ``after``): the place of
-    the word that holds the value, the two words before it and the one after.
+    the word that holds the value, the value with its own name in that word,
+    the two words before the word and the one after.  A word like a query string
+    or JSON without blanks can hold many values, each with its name.
     """
 
     def may_hold(word: Column) -> Column:
         size = F.length(word)
-        has_digit = F.length(F.translate(word, "0123456789", "")) < size
-        return (size >= 20) | ((size >= 16) & has_digit) | ((size >= 10) & (F.instr(word, "=") > 0))
+        return (size >= 16) | ((size >= 9) & ((F.instr(word, "=") > 0) | (F.instr(word, ":") > 0)))
 
     def found(tokens: Column) -> Column:
         word = lambda i: F.coalesce(F.get(tokens, i), F.lit(""))
@@ -78,8 +81,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         )
 
     each = docs.select(F.col(id_col).alias("id"), F.explode(let(words(F.col(text_col)), found)).alias("found"))
-    value = F.regexp_extract("word", VALUE, 0)
-    return each.select("id", "found.*").withColumn("value", value).where("value <> ''")
+    values = F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))
+    up_to_values = F.split(F.regexp_replace("word", VALUE, "$0\n"), "\n")
+    held = each.select("id", "found.*").withColumns({"values": values, "parts": up_to_values})
+    one = held.select("id", "at", "before", "after", "parts", F.posexplode("values").alias("nth", "value"))
+    own_part = F.regexp_replace(F.get("parts", F.col("nth")), OTHER_FIELDS, "")
+    return one.select("id", "at", own_part.alias("word"), "before", "after", "value")
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", count: int = 500) -> list[str]:

@@ -19,7 +19,7 @@ from adlens.llm.components import connected_components
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.repeats import repeat_report
-from adlens.llm.secret_scan import REDACTED, find_secrets, without_secrets
+from adlens.llm.secret_scan import REDACTED, candidates, find_secrets, without_secrets
 from adlens.llm.simhash import _links_within, covering_masks, simhash_groups, without_near_duplicates
 from adlens.llm.toxicity import toxicity_model, toxicity_scores
 
@@ -132,6 +132,36 @@ def test_secrets_are_told_from_look_alikes(spark, documents):
     assert all(clean[i + 40] == text for i, text in enumerate([*harmless, *ODD]))
 
 
+def test_every_value_in_a_word_is_a_candidate(documents):
+    """Made-up credentials in query strings, JSON without blanks, a bare web token and short assignments."""
+    google, amazon, github = "AIza" + "b3D_x" * 7, "AKIA" + "Q7RT" * 4, "ghp_" + "a1B2c3" * 6
+    token = ["eyJhbGciOiJIUzI1NiJ9", "eyJzdWIiOiIxMjM0NTY3ODkwIn0", "dBjftJeZ4CVPmB92K27uhbUJU1p1r"]
+    cases = {
+        f"https://maps.example.com/api/js?key={google}": {google},
+        f'{{"commit":"12","user":"administrator","key":"{amazon}"}}': {amazon},
+        f"user=administrator&token={github}": {github},
+        ".".join(token): set(token),
+        "pwd=aB3dE5gH9": {"aB3dE5gH9"},
+        "pwd:aB3dE5gH9": {"aB3dE5gH9"},
+        "pwd:aB3dE5gH": {"aB3dE5gH"},
+        "abcdefghijklmnop": {"abcdefghijklmnop"},
+    }
+    found = candidates(documents(*cases)).collect()
+    for i, expected in enumerate(cases.values()):
+        assert expected <= {r["value"] for r in found if r["id"] == i}
+    assert {r["word"] for r in found if r["value"] in (amazon, github)} == {f'"key":"{amazon}', f"token={github}"}
+
+
+def test_later_secrets_in_a_word_are_blacked_out(documents):
+    """The keys are made up."""
+    key = lambda i: "AKIA" + hashlib.sha1(str(i).encode()).hexdigest()[:16].upper()
+    joined = [f'{_prose(i, 8)} {{"commit":"{i}","user":"administrator","key":"{key(i)}"}} more' for i in range(40)]
+    linked = [f"{_prose(i, 8)} https://maps.example.com/api/js?key={key(i)} more" for i in range(40, 80)]
+    docs = documents(*joined, *linked)
+    clean = {r["doc_id"]: r["text"] for r in without_secrets(docs, find_secrets(docs)).collect()}
+    assert all(clean[i] == text.replace(key(i), REDACTED) for i, text in enumerate([*joined, *linked]))
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, documents):
     bad = lambda i: f"{_prose(i)} you stupid fool {_prose(i + 1)}"
     texts = [bad(i) if i % 4 == 0 else _prose(i) for i in range(200)]
