@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from adlens.llm.cutting_stock import Pattern, cutting_patterns
 from adlens.llm.tables import stored
@@ -65,6 +66,12 @@ def token_pieces(
     return texts.mapInPandas(cut, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
+@F.pandas_udf(LongType())
+def ids_checksum(ids: pd.Series) -> pd.Series:
+    """The CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
+    return pd.Series([zlib.crc32(np.ascontiguousarray(piece, "<i4")) for piece in ids], dtype="int64")
+
+
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each ``size`` from 0."""
     grouped = pieces.withColumn("part", F.pmod(F.xxhash64("id", "start"), F.lit(GROUPS)))

@@ -19,6 +19,7 @@ from adlens.llm.source_mix import mixed_documents, source_mix
 from adlens.llm.vector_search import nearest_neighbours
 from adlens.llm.warc import read_archives, read_records, record, write_archives
 
+from corpus_pipeline import packed_sequences
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -72,6 +73,14 @@ def test_packed_documents_hold_all_tokens_once(documents):
 
 
 def test_the_curve_visits_neighbouring_cells():
+def test_the_pipeline_ends_with_token_ids(spark, documents):
+    texts = ["a few words", "a long text of words " * 900]
+    rows = packed_sequences(spark, documents(*texts), "").orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = [x for r in rows if r["doc_id"] == i for x in r["ids"]]
+        assert ids == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 1]
+
+
     cells = np.stack(np.meshgrid(*[np.arange(4)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.lexsort(hilbert_keys(cells, 2).T[::-1])].astype(int)
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
