@@ -8,7 +8,9 @@ blocks of equal size.  A query meets the vectors of its own block and of the
 two beside it, by their true distances, and the nearest from all orders are
 merged.
 
-Blocks hold equal numbers of vectors wherever the data is dense.  Equal vectors
+Blocks hold equal numbers of vectors wherever the data is dense.  They widen as
+the table grows, since more and more vectors come between a query and its
+neighbours on every curve.  Equal vectors
 count once: of their rows, only those with the smallest ids can be an answer.
 """
 
@@ -25,7 +27,10 @@ from adlens.llm.tables import stored
 CURVES = 24
 DIRECTIONS = 8
 BITS = 4
+#: Vectors in a block of tables of up to ``BLOCK_ROWS``, and the power of the row count by which blocks widen beyond.
 BLOCK = 700
+BLOCK_ROWS = 50_000
+BLOCK_GROWTH = 0.9
 #: Vectors from which the scale of the projections is taken; all vectors are indexed.
 SAMPLE = 10_000
 
@@ -47,6 +52,11 @@ def curve_keys(vectors: np.ndarray, curve: int, mean: np.ndarray, scale: float)
     return hilbert_keys((shifted * 2**BITS).astype(np.uint32), BITS)
 
 
+def block_width(rows: int) -> int:
+    """Vectors in a block of a table of so many distinct ones."""
+    return round(BLOCK * max(rows / BLOCK_ROWS, 1) ** BLOCK_GROWTH)
+
+
 def _in_curve_order(distinct: DataFrame, curves: int) -> DataFrame:
     """Each vector once per curve, with its ``block`` there."""
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect()
@@ -69,7 +79,7 @@ def _in_curve_order(distinct: DataFrame, curves: int) -> DataFrame:
     starts = parts.withColumn("before", F.sum("n").over(up_to) - F.col("n")).drop("n")
     placed = numbered.join(F.broadcast(starts), ["curve", "part"])
     position = F.col("before") + F.col("row") - F.col("first")
-    return placed.select("curve", "node", "vector", "asks", F.floor(position / BLOCK).alias("block"))
+    return placed.select("curve", "node", "vector", "asks", F.floor(position / block_width(distinct.count())).alias("block"))
 
 
 def _nearest_in_block(count: int):

@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,10 +17,10 @@ from adlens.llm.cutting_stock import cutting_patterns
 from adlens.llm.hilbert import hilbert_keys
 from adlens.llm.packing import packed_documents
 from adlens.llm.source_mix import mixed_documents, source_mix
-from adlens.llm.vector_search import nearest_neighbours
+from adlens.llm.vector_search import CURVES, block_width, curve_keys, nearest_neighbours
 from adlens.llm.warc import read_archives, read_records, record, write_archives
-
 from corpus_pipeline import packed_sequences
+
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -72,7 +73,6 @@ def test_packed_documents_hold_all_tokens_once(documents):
     assert packed_documents(documents(), TOKENIZER).count() == 0
 
 
-def test_the_curve_visits_neighbouring_cells():
 def test_the_pipeline_ends_with_token_ids(spark, documents):
     texts = ["a few words", "a long text of words " * 900]
     rows = packed_sequences(spark, documents(*texts), "").orderBy("doc_id", "start").collect()
@@ -81,6 +81,7 @@ def test_the_pipeline_ends_with_token_ids(spark, documents):
         assert ids == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_the_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(4)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.lexsort(hilbert_keys(cells, 2).T[::-1])].astype(int)
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
@@ -105,6 +106,39 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def _unit_vectors(n, dimensions):
+    vectors = np.random.default_rng(n).normal(size=(n, dimensions))
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
+def _true_neighbours(vectors, queries):
+    closeness = vectors[queries] @ vectors.T
+    closeness[np.arange(len(queries)), queries] = -2
+    return np.argpartition(-closeness, 10, axis=1)[:, :10]
+
+
+def test_blocks_widen_enough_for_large_tables():
+    """Of the true neighbours among 200,000 vectors, nine tenths share a block or the next with the query on some curve."""
+    vectors, queries = _unit_vectors(200_000, 64), np.arange(0, 200_000, 2000)
+    neighbours = _true_neighbours(vectors, queries)
+    met = np.zeros(neighbours.shape, bool)
+    for curve in range(CURVES):
+        keys = curve_keys(vectors, curve, np.zeros(64), 1 / 8)
+        block = np.empty(len(vectors), np.int64)
+        block[np.lexsort(keys.T[::-1])] = np.arange(len(vectors)) // block_width(len(vectors))
+        met |= np.abs(block[neighbours] - block[queries][:, None]) <= 1
+    assert met.mean() >= 0.9
+
+
+def test_nearest_vectors_are_found_across_many_blocks(spark):
+    vectors = _unit_vectors(20_000, 64)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
+    queries = np.arange(0, len(vectors), 400)
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.col("vec_id") % 400 == 0).collect()}
+    true = {(q, i) for q, near in zip(queries.tolist(), _true_neighbours(vectors, queries).tolist(), strict=True) for i in near}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_archives_give_back_what_was_written(spark, scratch_dir):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/1", page), (2, None, page), (5, "http://a/ 5", page), (3, "http://a/3", "short"), (4, "x", "short"), (6, "y", None)]
