@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -22,6 +23,11 @@ _TYPES = {
 }
 
 
+def data_root() -> str:
+    """The folder that holds the data sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_result(folder: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:

@@ -10,13 +10,10 @@ import os
 import tempfile
 
 import pytest
+from compare import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="adlens-tests-")

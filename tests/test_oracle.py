@@ -7,8 +7,7 @@ import importlib
 import os
 
 import pytest
-from compare import assert_matches
-from conftest import data_root
+from compare import assert_matches, data_root
 
 QUERY_MODULES = (
     "adlens.plans.model_queries",
