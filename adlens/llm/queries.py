@@ -1,8 +1,8 @@
 """Each operator applied to the tables of a data-set folder.
 
 Every function takes ``(spark, folder)``, where the folder holds the Parquet
-tables ``documents``, ``labels``, ``embeddings`` and ``pages``, and returns one
-row per document, page, piece or neighbour.
+tables ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``,
+and returns one row per document, page, piece or neighbour.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.exact_dedup import exact_duplicates
+from adlens.llm.fill_in_middle import fill_in_middle, original_text
+from adlens.llm.lexical_search import lexical_search
 from adlens.llm.packing import ids_checksum, packed_documents
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
@@ -106,3 +109,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Everything in the documents that looks like a credential, and how likely it is one."""
     return find_secrets(_table(spark, folder, "documents"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with checksums of the result and of the text rebuilt from it."""
+    rearranged = fill_in_middle(_table(spark, folder, "documents"))
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return rearranged.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        checksum(F.col("output")).alias("output_sha256"),
+        checksum(original_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their rare terms."""
+    return lexical_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equal documents when the half with the larger ids arrives after the other."""
+    docs = _table(spark, folder, "documents")
+    middle = docs.agg(F.avg("doc_id")).first()[0] or 0
+    return exact_duplicates([docs.where(F.col("doc_id") <= middle), docs.where(F.col("doc_id") > middle)])

@@ -33,3 +33,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joined_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of their group, however many rows share a key.
+
+    ``groups`` has one row per key and tells in ``size`` how many rows have it.
+    Keys with over a thousandth of all rows, fewer than a thousand keys, are
+    broadcast, so that their rows stay where they are.  The others meet in a
+    shuffle, where none can fill a task.  Both tables are read twice, so they
+    should be stored.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_common = F.col(size) * 1000 > total
+    common = F.broadcast(groups.where(is_common))
+    rest = rows.join(common.select(*keys), keys, "left_anti").join(groups.where(~is_common), keys)
+    return rows.join(common, keys).unionByName(rest)
