@@ -6,10 +6,12 @@ score is the sum over the query's terms.  All arithmetic is on whole numbers,
 so equal documents score the same everywhere.
 
 Each task arranges its documents in a tree of balls.  No document in a ball can
-score higher than the ball's centre plus its radius times the length of the
-query, so the search opens the most promising ball first and ends when no ball
-left can reach the best documents found.  Rounding only ever raises these
-bounds.  The best of all trees are merged.
+score higher than the ball's centre and radius allow, so the search opens the
+most promising ball first and ends when no ball left can reach the best
+documents found.  One radius over all terms would exclude next to nothing, as
+documents differ in many terms that a query does not have, so a ball has one
+for each term.  Rounding only ever raises the bounds.  The best of all trees
+are merged.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ from pyspark.sql.types import ArrayType, StringType
 from adlens.llm.tables import stored
 
 #: Terms of queries that are searched for in one pass over the documents; more queries take more passes.
-TERMS_AT_ONCE = 20_000
+TERMS_AT_ONCE = 10_000
 #: Numbers in the vectors of one tree, and documents in a leaf.
 TREE = 2_000_000
-LEAF = 256
+LEAF = 128
 #: What separates terms becomes a space and A to Z lower case; digits and all beyond ASCII stay.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -71,36 +73,51 @@ class SparseRows:
 
 @dataclass
 class Ball:
-    """Documents around a centre: smaller balls, or, in a leaf, rows and their ids."""
+    """Documents around a centre: smaller balls, or, in a leaf, rows and their ids.
 
+    The radius is given term by term: how far any of the documents is from the
+    centre there.
+    """
+
+    count: int
     centre: np.ndarray
-    radius: float
+    least: np.ndarray
+    most: np.ndarray
     halves: Sequence[Ball] = ()
     rows: SparseRows | None = None
     ids: np.ndarray | None = None
 
+    def __post_init__(self):
+        self.radius = np.maximum(self.most - self.centre, self.centre - self.least)
+
+
+def _leaf(rows: SparseRows, ids: np.ndarray, width: int) -> Ball:
+    most, least = np.zeros(width), np.full(width, np.inf)
+    np.maximum.at(most, rows.terms, rows.numbers)
+    np.minimum.at(least, rows.terms, rows.numbers)
+    least[np.bincount(rows.terms, minlength=width) < len(ids)] = 0
+    return Ball(len(ids), np.bincount(rows.terms, rows.numbers, width) / len(ids), least, most, rows=rows, ids=ids)
+
 
 def ball_tree(rows: SparseRows, ids: np.ndarray, width: int) -> Ball:
     """Halve the documents between two that lie far apart, until leaves are small."""
-    centre = np.bincount(rows.terms, rows.numbers, width) / len(ids)
-    lengths = np.add.reduceat(rows.numbers.astype(np.float64) ** 2, rows.starts)
-    apart = lambda point: lengths - 2 * rows.times(point) + point @ point
-    from_centre = apart(centre)
-    # The squares' rounding errors are far below a billionth of their size.
-    radius = math.sqrt(max(from_centre.max(), 0) + 1e-9 * (lengths.max() + centre @ centre))
     if len(ids) <= LEAF:
-        return Ball(centre, radius, rows=rows, ids=ids)
-    one = rows.row(int(from_centre.argmax()), width)
-    other = rows.row(int(apart(one).argmax()), width)
-    order = np.argsort(rows.times(other - one), kind="stable")
-    return Ball(centre, radius, [ball_tree(rows.take(half), ids[half], width) for half in np.array_split(order, 2)])
+        return _leaf(rows, ids, width)
+    lengths = np.add.reduceat(rows.numbers.astype(np.float64) ** 2, rows.starts)
+    farthest_from = lambda point: rows.row(int((lengths - 2 * rows.times(point)).argmax()), width)
+    one = farthest_from(rows.row(0, width))
+    order = np.argsort(rows.times(farthest_from(one) - one), kind="stable")
+    halves = [ball_tree(rows.take(half), ids[half], width) for half in np.array_split(order, 2)]
+    a, b = halves
+    centre = (a.count * a.centre + b.count * b.centre) / len(ids)
+    return Ball(len(ids), centre, np.minimum(a.least, b.least), np.maximum(a.most, b.most), halves)
 
 
 def best_documents(tree: Ball, terms: np.ndarray, count: int) -> list[tuple[int, int]]:
     """The ``count`` documents with the highest scores above 0 as (score, id), equal scores by id."""
     query = np.zeros(len(tree.centre), np.int64)
     query[terms] = 1
-    reach = lambda ball: (ball.centre[terms].sum() + math.sqrt(len(terms)) * ball.radius) * (1 + 1e-9) + 1
+    reach = lambda ball: (ball.centre[terms] + ball.radius[terms]).sum() * (1 + 1e-9) + 1
     waiting, nth, best = [(-reach(tree), 0, tree)], 0, []
     while waiting:
         bound, _, ball = heapq.heappop(waiting)
