@@ -5,19 +5,18 @@ piece like any short document.  Which lengths go together is decided on the
 number of pieces of each length alone (see ``cutting_stock``).  Then the pieces
 of a length are ranked, and the patterns say where each rank goes.  Ranks come
 from counts over many small groups, so that no task has to sort a whole length,
-however common it is.
+however common it is.  All this needs only a number and a length per piece; the
+token ids are written once and join their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from adlens.llm.cutting_stock import Pattern, cutting_patterns
 from adlens.llm.tables import stored
@@ -36,49 +35,40 @@ def token_pieces(
     tokenizer: str,
     length: int = 2048,
     end_id: int = 1,
-    with_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every document's token ids and ``end_id``, cut into pieces of at most ``length``.
 
     One row per piece: ``id``, ``start`` (ids of the document before it),
-    ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
-    numbers), ``doc_tokens`` and, if asked for, the ``ids`` themselves.
+    ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit
+    numbers in a row.
     """
-    ids_of = {"ids": "array<int>"} if with_ids else {}
-    columns = {"id": "string", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long"} | ids_of
+    columns = {"id": "string", "start": "long", "length": "long", "doc_tokens": "long", "ids": "binary"}
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end, size = WordTokenizer(tokenizer), end_id.to_bytes(4, "little"), 4 * length
         for batch in batches:
             for first in range(0, len(batch), AT_ONCE):
                 part, rows = batch.iloc[first : first + AT_ONCE], []
-                for doc, text in zip(part["id"], part["text"], strict=True):
-                    ids = encoder.encode(text) + end
+                for doc, encoded in zip(part["id"], encoder.encode(part["text"]), strict=True):
+                    ids = encoded + end
                     for start in range(0, len(ids), size):
                         piece = ids[start : start + size]
-                        row = (doc, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                        rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
+                        rows.append((doc, start // 4, len(piece) // 4, len(ids) // 4, piece))
                 yield pd.DataFrame(rows, columns=list(columns))
 
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInPandas(cut, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
-@F.pandas_udf(LongType())
-def ids_checksum(ids: pd.Series) -> pd.Series:
-    """The CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
-    return pd.Series([zlib.crc32(np.ascontiguousarray(piece, "<i4")) for piece in ids], dtype="int64")
-
-
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each ``size`` from 0."""
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("id", "start"), F.lit(GROUPS)))
+    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(GROUPS)))
     counts = grouped.groupBy("size", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = counts.withColumn("before", F.sum("n").over(before) - F.col("n")).drop("n")
-    within = Window.partitionBy("size", "part").orderBy("id", "start")
+    within = Window.partitionBy("size", "part").orderBy("piece")
     return (
         grouped.join(starts, ["size", "part"])
         .withColumn("rank", F.col("before") + F.row_number().over(within) - 1)
@@ -109,9 +99,9 @@ def _sequence_of(patterns: list[Pattern]):
 
 
 def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of at most ``length`` tokens.
+    """Add ``sequence_id`` and ``offset`` to rows (``piece``, ``length``) of at most ``length`` tokens.
 
-    Each sequence is filled without gaps from offset 0.  Only the counts of the
+    ``piece`` is a number of its own for each.  Each sequence is filled without gaps from offset 0.  Only the counts of the
     lengths, at most ``length`` divided by ``STEP`` numbers, reach the driver.
     """
     step = STEP if length % STEP == 0 else 1
@@ -136,7 +126,6 @@ def packed_documents(
     tokenizer: str,
     length: int = 2048,
     end_id: int = 1,
-    with_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -147,10 +136,8 @@ def packed_documents(
     are packed as often as they occur; a NULL id stays NULL.  An empty table
     gives an empty result.
     """
-    pieces = stored(token_pieces(docs, tokenizer, length, end_id, with_ids, id_col, text_col), "token-pieces")
-    packed = pack_pieces(pieces, length)
-    return packed.withColumn("id", _as(docs, id_col)).withColumnRenamed("id", id_col)
-
-
-def _as(docs: DataFrame, id_col: str) -> Column:
-    return F.col("id").cast(docs.schema[id_col].dataType)
+    numbered = token_pieces(docs, tokenizer, length, end_id, id_col, text_col).withColumn("piece", F.monotonically_increasing_id())
+    pieces = stored(numbered, "token-pieces", compression="zstd")
+    placed = pack_pieces(pieces.select("piece", "length"), length).drop("length")
+    packed = pieces.join(placed, "piece").drop("piece")
+    return packed.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.fill_in_middle import fill_in_middle, original_text
 from adlens.llm.lexical_search import lexical_search
-from adlens.llm.packing import ids_checksum, packed_documents
+from adlens.llm.packing import packed_documents
 from adlens.llm.quality_classifier import quality_model, with_quality
 from adlens.llm.quality_rules import quality_by_rules
 from adlens.llm.repeats import repeat_report
@@ -97,8 +97,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with checksums of the packed ids; the tokenizer lies in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packed_documents(_table(spark, folder, "documents"), tokenizer, with_ids=True)
-    return packed.withColumn("ids_crc32", ids_checksum(F.col("ids"))).drop("ids")
+    packed = packed_documents(_table(spark, folder, "documents"), tokenizer)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

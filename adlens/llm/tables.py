@@ -24,14 +24,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """The rows of ``df``, written once to the shared checkpoint folder and read back.
 
     Later steps then neither repeat the work nor depend on an executor that may
-    be lost.
+    be lost.  ``options`` go to the Parquet writer.
     """
     path = new_output_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

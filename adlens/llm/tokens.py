@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import regex
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 #: Words, and parts of words, that are remembered at once: some 100 MB.
 REMEMBERED = 600_000
-
-
-class _Memory(dict):
-    """Results of a function by argument; a new argument calls it."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[key] = found = self.compute(key)
-        return found
+#: Stands between the ids of words; no id is as high.
+_BETWEEN = b"\xff\xff\xff\xff"
+#: A vocabulary of bytes writes printable ones as their own character, and the others, in order, as those from 256 on.
+_OTHERS = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_SIGNS = "".join(chr(256 + _OTHERS.index(b)) if b in _OTHERS and b != ord("\n") else chr(b) for b in range(256))
 
 
 class WordTokenizer:
@@ -42,27 +35,34 @@ class WordTokenizer:
         cuts = [p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         if not settings["model"]["end_of_word_suffix"] or len(cuts) != 1:
             raise ValueError(f"{path} does not cut words by one pattern and mark their ends")
-        self.cut = regex.compile(cuts[0])
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)")
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.cut = regex.compile(rf"\n|{cuts[0]}")
+        # These words go through the tokenizer itself: special tokens stay whole, and a final sigma has a small letter of its own.
+        by_itself = [t["content"] for t in settings["added_tokens"]] + ["Σ"]
+        self.by_itself = regex.compile("|".join(map(regex.escape, by_itself)).encode())
         self.model = self.tokenizer.model
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words, self.parts = _Memory(self._word), _Memory(self._part)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text, as little-endian unsigned 32-bit numbers in a row; none for NULL."""
-        return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
+        self.words: dict[bytes, bytes] = {}
+        self.parts = {"\n": _BETWEEN}
 
-    def _word(self, encoded: bytes) -> bytes:
-        word = encoded.decode()
-        if word.isascii() and word.isalpha():
-            return self.parts[word.lower()]
-        if self.special.search(word):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        return b"".join([self.parts[part] for part in self.cut.findall(plain)])
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit numbers in a row; none for NULL."""
+        split = [(text or "").encode().split() for text in texts]
+        if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
+            self.words, self.parts = {}, {"\n": _BETWEEN}
+        self._learn(list(set().union(*split).difference(self.words)))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def _part(self, part: str) -> bytes:
-        printable = part.isascii() and part.isprintable()
-        signs = part if printable else self.as_bytes.pre_tokenize_str(part)[0][0]
-        return b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words, all at once."""
+        if self.by_itself.search(b"\n".join(words)):
+            for word in filter(self.by_itself.search, words):
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.words[word] = np.array(ids, "<u4").tobytes()
+            words = [word for word in words if word not in self.words]
+        if words:
+            parts = self.cut.findall(unicodedata.normalize("NFC", b"\n".join(words).decode()).lower())
+            new = list(set(parts).difference(self.parts))
+            written = codecs.charmap_decode("\n".join(new).encode(), "strict", _SIGNS)[0].split("\n") if new else []
+            for part, signs in zip(new, written, strict=True):
+                self.parts[part] = b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
+            self.words.update(zip(words, b"".join(map(self.parts.__getitem__, parts)).split(_BETWEEN), strict=True))

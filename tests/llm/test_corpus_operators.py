@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from adlens.llm.cutting_stock import cutting_patterns
 from adlens.llm.hilbert import hilbert_keys
 from adlens.llm.packing import packed_documents
+from adlens.llm.queries import sequence_packing
 from adlens.llm.source_mix import mixed_documents, source_mix
 from adlens.llm.vector_search import CURVES, block_width, curve_keys, nearest_neighbours
 from adlens.llm.warc import read_archives, read_records, record, write_archives
@@ -56,15 +58,16 @@ def test_patterns_hold_every_piece_and_waste_little(pieces):
 
 
 def test_packed_documents_hold_all_tokens_once(documents):
-    texts = [None, "", "don't <|endoftext|> stop | İstanbul, ΟΔΟΣ!", *["a long text of words " * n for n in (1, 40, 900)], "twice", "twice"]
-    packed = packed_documents(documents(*texts), TOKENIZER, with_ids=True).collect()
+    odd = ["don't <|endoftext|> stop | İstanbul, ΟΔΟΣ!", "a\x00b \x7f\x1fx \x85y", "é \u0301a 12３４½ ẞßŉ Å", "日本語、テスト 한국어 😀👩‍👩"]
+    texts = [None, "", *odd, *["a long text of words " * n for n in (1, 40, 900)], "twice", "twice"]
+    packed = packed_documents(documents(*texts), TOKENIZER).collect()
     encoder, of_doc, of_sequence = Tokenizer.from_file(TOKENIZER), defaultdict(list), defaultdict(list)
     for r in packed:
         of_doc[r["doc_id"]].append(r)
         of_sequence[r["sequence_id"]].append(r)
     for i, text in enumerate(texts):
         pieces = sorted(of_doc[i], key=lambda r: r["start"])
-        ids = [x for r in pieces for x in r["ids"]]
+        ids = [x for r in pieces for x in np.frombuffer(r["ids"], "<u4")]
         assert ids == [*encoder.encode(text or "", add_special_tokens=False).ids, 1]
         assert [r["start"] for r in pieces] == [2048 * k for k in range(len(pieces))]
     for rows in of_sequence.values():
@@ -73,11 +76,21 @@ def test_packed_documents_hold_all_tokens_once(documents):
     assert packed_documents(documents(), TOKENIZER).count() == 0
 
 
+def test_checksums_of_packed_ids(spark, documents, tmp_path):
+    texts = [None, "a few words", "a long text of words " * 900]
+    documents(*texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sequence_packing(spark, str(tmp_path)).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected = {(at, zlib.crc32(ids[at : at + 2048].tobytes()), len(ids)) for at in range(0, len(ids), 2048)}
+        assert {(r["start"], r["ids_crc32"], r["doc_tokens"]) for r in rows if r["doc_id"] == i} == expected
+
+
 def test_the_pipeline_ends_with_token_ids(spark, documents):
     texts = ["a few words", "a long text of words " * 900]
     rows = packed_sequences(spark, documents(*texts), "").orderBy("doc_id", "start").collect()
     for i, text in enumerate(texts):
-        ids = [x for r in rows if r["doc_id"] == i for x in r["ids"]]
+        ids = [x for r in rows if r["doc_id"] == i for x in np.frombuffer(r["ids"], "<u4")]
         assert ids == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 1]
 
 
