@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import unicodedata
 from collections.abc import Sequence
+from operator import itemgetter
 
 import numpy as np
 import regex
@@ -35,22 +37,28 @@ class WordTokenizer:
         cuts = [p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         if not settings["model"]["end_of_word_suffix"] or len(cuts) != 1:
             raise ValueError(f"{path} does not cut words by one pattern and mark their ends")
-        self.cut = regex.compile(rf"\n|{cuts[0]}")
+        self.cut = regex.compile(rf"\n|{cuts[0]}").findall
+        # Python's own engine is faster, but knows letters and digits of any script only by listing them.
+        in_ascii = cuts[0].replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+        self.cut_ascii = self.cut if r"\p" in in_ascii else re.compile(rf"\n|{in_ascii}").findall
         # These words go through the tokenizer itself: special tokens stay whole, and a final sigma has a small letter of its own.
         by_itself = [t["content"] for t in settings["added_tokens"]] + ["Σ"]
         self.by_itself = regex.compile("|".join(map(regex.escape, by_itself)).encode())
         self.model = self.tokenizer.model
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.words: dict[bytes, bytes] = {}
-        self.parts = {"\n": _BETWEEN}
+        self._forget()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers in a row; none for NULL."""
         split = [(text or "").encode().split() for text in texts]
         if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
-            self.words, self.parts = {}, {"\n": _BETWEEN}
+            self._forget()
         self._learn(list(set().union(*split).difference(self.words)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        # Two empty words in front, since an itemgetter needs two keys to give a tuple.
+        return [b"".join(itemgetter(b"", b"", *words)(self.words)) for words in split]
+
+    def _forget(self) -> None:
+        self.words, self.parts = {b"": b""}, {"\n": _BETWEEN}
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, all at once."""
@@ -59,10 +67,16 @@ class WordTokenizer:
                 ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
                 self.words[word] = np.array(ids, "<u4").tobytes()
             words = [word for word in words if word not in self.words]
-        if words:
-            parts = self.cut.findall(unicodedata.normalize("NFC", b"\n".join(words).decode()).lower())
-            new = list(set(parts).difference(self.parts))
-            written = codecs.charmap_decode("\n".join(new).encode(), "strict", _SIGNS)[0].split("\n") if new else []
-            for part, signs in zip(new, written, strict=True):
-                self.parts[part] = b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
-            self.words.update(zip(words, b"".join(map(self.parts.__getitem__, parts)).split(_BETWEEN), strict=True))
+        in_ascii = [word for word in words if word.isascii()]
+        others = [word for word in words if not word.isascii()]
+        for group, cut in ((in_ascii, self.cut_ascii), (others, self.cut)):
+            if group:
+                parts = cut(unicodedata.normalize("NFC", b"\n".join(group).decode()).lower())
+                self._learn_parts(list(set(parts).difference(self.parts)))
+                ids = b"".join(map(self.parts.__getitem__, parts)).split(_BETWEEN)
+                self.words.update(zip(group, ids, strict=True))
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        written = codecs.charmap_decode("\n".join(parts).encode(), "strict", _SIGNS)[0].split("\n") if parts else []
+        for part, signs in zip(parts, written, strict=True):
+            self.parts[part] = b"".join([self.packed[token.id] for token in self.model.tokenize(signs)])
