@@ -40,7 +40,7 @@ class WordTokenizer:
         self.cut = regex.compile(rf"\n|{cuts[0]}").findall
         # Python's own engine is faster, but knows letters and digits of any script only by listing them.
         in_ascii = cuts[0].replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
-        self.cut_ascii = self.cut if r"\p" in in_ascii else re.compile(rf"\n|{in_ascii}").findall
+        self.cut_ascii = self.cut if r"\p" in in_ascii else re.compile(rf"\n|{in_ascii}", re.ASCII).findall
         # These words go through the tokenizer itself: special tokens stay whole, and a final sigma has a small letter of its own.
         by_itself = [t["content"] for t in settings["added_tokens"]] + ["Σ"]
         self.by_itself = regex.compile("|".join(map(regex.escape, by_itself)).encode())
