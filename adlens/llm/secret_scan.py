@@ -22,10 +22,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tables import let, stored, words
+from adlens.llm.tables import joined_to_few, let, stored, words
 
-#: What a key is made of, after an assignment sign or on its own.
-VALUE = r"""(?:(?<=[=:])|(?<=[=:]["']))[A-Za-z0-9+/_.~-]{8,}={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"""
+CREDENTIAL_NAMES = "(?i)passw|pwd|secret|token|api_?-?key|credential|auth|bearer"
+#: What a key is made of: any signs after the name of a credential, fewer after other names, fewest on its own.
+VALUE = (
+    r"""(?<=(?i:passw[a-z_]{0,9}|pwd|secret|token)["']?[=:]["']?)[^\s"',;&<>]{7,}[^\s"',;&<>.)]"""
+    r"""|(?:(?<=[=:])|(?<=[=:]["']))[A-Za-z0-9+/_.~-]{8,}={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"""
+)
 #: What precedes a value's own name in a query string, JSON or a connection string.
 OTHER_FIELDS = "^.*[?&,;](?=.*[=:][^=])"
 #: Forms that vendors give their keys.
@@ -36,7 +40,6 @@ KEY_FORMS = (
     "sk_live_[A-Za-z0-9]{16,}",
     "AIza[A-Za-z0-9_-]{35}",
 )
-CREDENTIAL_NAMES = "(?i)passw|pwd|secret|token|api_?-?key|credential|auth|bearer"
 HARMLESS_NAMES = r"(?i)\b(sha-?[0-9]+|md5|checksum|digest|commit|revision|uuid|hash|serial|isbn|order)\b"
 UUID_FORM = "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 REDACTED = "[REDACTED]"
@@ -60,21 +63,25 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Rows (id, ``at``, ``value``, ``word``, ``before``, ``after``): the place of
     the word that holds the value, the value with its own name in that word,
     the two words before the word and the one after.  A word like a query string
-    or JSON without blanks can hold many values, each with its name.
+    or JSON without blanks can hold many values, each with its name.  The name of
+    a credential may also stand before a blank, as in ``password: ...``.
     """
 
-    def may_hold(word: Column) -> Column:
-        size = F.length(word)
-        return (size >= 16) | ((size >= 9) & ((F.instr(word, "=") > 0) | (F.instr(word, ":") > 0)))
-
     def found(tokens: Column) -> Column:
         word = lambda i: F.coalesce(F.get(tokens, i), F.lit(""))
-        places = F.filter(F.transform(tokens, lambda w, i: F.when(may_hold(w), i)), lambda i: i.isNotNull())
+        name = lambda i: F.when(F.length(word(i - 1)) == 1, F.concat(word(i - 2), word(i - 1))).otherwise(word(i - 1))
+        is_named = lambda i: F.substring(word(i - 1), -1, 1).isin("=", ":") & name(i).rlike(CREDENTIAL_NAMES)
+
+        def may_hold(w: Column, i: Column) -> Column:
+            has_sign = (F.instr(w, "=") > 0) | (F.instr(w, ":") > 0)
+            return (F.length(w) >= 16) | ((F.length(w) >= 8) & (has_sign | is_named(i)))
+
+        places = F.filter(F.transform(tokens, lambda w, i: F.when(may_hold(w, i), i)), lambda i: i.isNotNull())
         return F.transform(
             places,
             lambda i: F.struct(
                 i.alias("at"),
-                word(i).alias("word"),
+                F.when(is_named(i), F.concat(name(i), word(i))).otherwise(word(i)).alias("word"),
                 F.concat_ws(" ", word(i - 2), word(i - 1)).alias("before"),
                 word(i + 1).alias("after"),
             ),
@@ -174,13 +181,17 @@ def find_secrets(
 
 
 def without_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with every secret of ``find_secrets`` replaced by a mark; all columns and rows stay."""
-    values = found.where("secret").groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_set("value"), False).alias("values"))
+    """The documents with every secret of ``find_secrets`` replaced by a mark; all columns and rows stay.
+
+    Where one secret lies within another, the longer goes first.
+    """
+    one = F.struct(F.length("value").alias("size"), "value")
+    values = found.where("secret").groupBy(F.col(id_col).alias("own_id")).agg(F.sort_array(F.collect_set(one), False).alias("values"))
     rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("own_id"))
-    marked = rows.join(values, F.col("own_id").eqNullSafe(F.col("id")), "left")
     text = F.aggregate(
-        F.coalesce("values", F.array().cast("array<string>")),
+        F.coalesce("values", F.array().cast("array<struct<size:int,value:string>>")),
         F.col("document")[text_col],
-        lambda text, value: F.replace(text, value, F.lit(REDACTED)),
+        lambda text, found: F.replace(text, found["value"], F.lit(REDACTED)),
     )
+    marked = joined_to_few(rows, values, "own_id")
     return marked.select(*[text.alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns])

@@ -6,7 +6,9 @@ words, every document is taken once for certain, and a sample takes the rest:
 each document draws a random number, its odds are divided by the odds of the
 chance it should have, and the documents with the lowest quotients are taken
 until the source's words are used up.  The sample's size is therefore fixed,
-where independent draws would scatter around it.
+where independent draws would scatter around it.  Chances differ within a
+source: long texts, which teach a model to follow long contexts, have better
+ones than fragments.
 
 Everything is DataFrame functions.  A source may hold any share of all rows:
 no task ever sorts a whole source, since sums over a fixed number of quotient
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from adlens.llm.tables import stored, words
 
 RANGES = 4096
+#: Bytes of a text that has its source's own chance, and how often the shortest and longest texts draw for it.
+USUAL_BYTES = 2000
+DRAWS = (0.5, 2.0)
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], total_share: float, max_copies: float) -> DataFrame:
@@ -55,9 +60,14 @@ def source_targets(sized: DataFrame, weights: Sequence[float], total_share: floa
 
 
 def _quotient(seed: int) -> Column:
-    """Random odds over inclusion odds, as a number from 0 to 1 that keeps their order."""
+    """Random odds over inclusion odds, as a number from 0 to 1 that keeps their order.
+
+    A text of usual size has its source's chance.  Others have the chance of
+    one success in as many draws as the root of their size says.
+    """
     draw = (F.call_function("shiftrightunsigned", F.xxhash64("id", F.lit(seed)), F.lit(11)) + 0.5) / float(2**53)
-    inclusion = F.col("chance") / (1 - F.col("chance"))
+    draws = F.greatest(F.lit(DRAWS[0]), F.least(F.lit(DRAWS[1]), F.sqrt(F.col("bytes") / USUAL_BYTES)))
+    inclusion = F.pow(1 - F.col("chance"), -draws) - 1
     quotient = draw / (1 - draw) / inclusion
     return F.when(F.col("chance") > 0, quotient / (1 + quotient))
 
@@ -133,7 +143,7 @@ def _sampled() -> Column:
 
 
 def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Add to rows of (id, source, size, ...) how many ``copies`` the mix takes."""
+    """Add to rows of (id, source, bytes, ...) how many ``copies`` the mix takes."""
     fills = F.coalesce(F.struct("quotient", "id") == F.struct("filler.quotient", "filler.id"), F.lit(False))
     extra = (_sampled() | fills).cast("long")
     return _with_quotient(rows, plan, seed).withColumn("copies", F.col("whole") + extra)
@@ -141,7 +151,11 @@ def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 def _sized(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
     size = F.size(words(F.col(text_col))).cast("long")
-    return docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), _bytes(text_col))
+
+
+def _bytes(text_col: str) -> Column:
+    return F.coalesce(F.octet_length(text_col), F.lit(0)).alias("bytes")
 
 
 def source_mix(
@@ -192,6 +206,8 @@ def mixed_documents(
     """The mix itself: each document's row as often as ``source_mix`` takes it, with its own columns."""
     sized = stored(_sized(docs, id_col, source_col, text_col), "document-sizes")
     plan = stored(sampling_plan(sized, weights, total_share, max_copies, seed), "sampling-plan")
-    rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    rows = docs.select(
+        F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), _bytes(text_col)
+    )
     repeated = with_copies(rows, plan, seed).where("copies > 0")
     return repeated.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

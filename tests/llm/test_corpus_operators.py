@@ -46,6 +46,15 @@ def test_sources_reach_their_targets(documents):
     assert source_mix(documents()).count() == 0
 
 
+def test_long_texts_have_better_chances(documents):
+    """Half of the words are taken; of the long texts more than half, of the short ones fewer."""
+    docs = documents(*["word " * (40 if i % 4 else 2000) for i in range(2000)])
+    mix = source_mix(docs, total_share=0.5).collect()
+    share = lambda size: np.mean([r["copies"] for r in mix if r["size"] == size])
+    assert share(40) < 0.4 < 0.5 < share(2000)
+    assert abs(sum(r["taken"] for r in mix) - mix[0]["target"]) <= 1000
+
+
 @pytest.mark.parametrize("pieces", [0, 1, 40, 3000])
 def test_patterns_hold_every_piece_and_waste_little(pieces):
     sizes = np.random.default_rng(pieces).integers(1, 65, pieces)

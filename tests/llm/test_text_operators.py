@@ -145,6 +145,9 @@ def test_every_value_in_a_word_is_a_candidate(documents):
         "pwd:aB3dE5gH9": {"aB3dE5gH9"},
         "pwd:aB3dE5gH": {"aB3dE5gH"},
         "abcdefghijklmnop": {"abcdefghijklmnop"},
+        "the password: aB3dE5gH9 works": {"aB3dE5gH9"},
+        "password = S3cretPw77": {"S3cretPw77"},
+        "password=p@ssW0rd!x, then": {"p@ssW0rd!x"},
     }
     found = candidates(documents(*cases)).collect()
     for i, expected in enumerate(cases.values()):
@@ -162,6 +165,26 @@ def test_later_secrets_in_a_word_are_blacked_out(documents):
     assert all(clean[i] == text.replace(key(i), REDACTED) for i, text in enumerate([*joined, *linked]))
 
 
+def test_the_longer_of_two_secrets_goes_first(spark, documents):
+    """Made-up secrets, one within the other."""
+    docs = documents("outer zz-aB3dE5gH9-zz here", "no secret", (None, "id aB3dE5gH9"))
+    found = [(0, "aB3dE5gH9", True), (0, "zz-aB3dE5gH9-zz", True), (1, "secret", False), (None, "aB3dE5gH9", True)]
+    table = spark.createDataFrame(found, "doc_id long, value string, secret boolean")
+    clean = {r["doc_id"]: r["text"] for r in without_secrets(docs, table).collect()}
+    assert clean == {0: f"outer {REDACTED} here", 1: "no secret", None: f"id {REDACTED}"}
+
+
+def test_reviewed_findings_decide(spark, documents):
+    """Made-up findings whose reviewers hold the opposite of what the names around them suggest."""
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    reviewed = [(digest(-i), f'"{digest(-i)}"', "token =", "", 0) for i in range(1, 40)]
+    reviewed += [(digest(-i), digest(-i), "commit", "", 1) for i in range(40, 80)]
+    labelled = spark.createDataFrame(reviewed, "value string, word string, before string, after string, label int")
+    docs = documents(*[f'{_prose(i, 8)} token = "{digest(i)}" and' for i in range(9)], *[f"{_prose(i, 8)} commit {digest(i)} and" for i in range(9, 20)])
+    found = find_secrets(docs, labelled).where(F.length("value") == 40)
+    assert {r["doc_id"] for r in found.where("secret").collect()} == set(range(9, 20))
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, documents):
     bad = lambda i: f"{_prose(i)} you stupid fool {_prose(i + 1)}"
     texts = [bad(i) if i % 4 == 0 else _prose(i) for i in range(200)]
