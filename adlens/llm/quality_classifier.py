@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.linear import LinearModel, feature, fit, labelled_sample, ngrams, probability
+from adlens.llm.tables import stored
 
 RUNS = (2, 3)
 METADATA = ("source", "lang")
@@ -62,21 +63,6 @@ class QualityModel:
         return self.text.margin(text_features(text)), self.metadata.margin(metadata_features(text, fields))
 
 
-def _surest(margins: np.ndarray, taken: set[int], count: int) -> dict[int, int]:
-    """Up to ``count`` documents not yet taken, with labels, that the margins are surest about.
-
-    Labels keep the proportion in which the margins give them, and each needs
-    odds of at least 19 to 1.
-    """
-    good = (margins > 0).mean() if len(margins) else 0
-    found: dict[int, int] = {}
-    for label, share in ((1, good), (0, 1 - good)):
-        order = np.argsort(-margins if label else margins, kind="stable")
-        sure = [int(i) for i in order if abs(margins[i]) > np.log(19) and (margins[i] > 0) == label and i not in taken]
-        found |= dict.fromkeys(sure[: int(np.ceil(count * share))], label)
-    return found
-
-
 def _blend(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression on the two margins: their weights and a constant.
 
@@ -99,32 +85,23 @@ def _blend(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def co_train(
-    labelled: Sequence[tuple[np.ndarray, np.ndarray]],
-    labels: np.ndarray,
-    unlabelled: Sequence[tuple[np.ndarray, np.ndarray]],
-    rounds: int = 3,
-    per_round: int = 300,
-) -> QualityModel:
-    """Train on documents given as (text features, metadata features); every fourth label only calibrates."""
-    labels = np.asarray(labels, np.int64)
-    held = np.arange(len(labels)) % 4 == 3
-    train = np.flatnonzero(~held)
-    taught: list[dict[int, int]] = [{}, {}]
-    ratios = (1.0, 0.0)
+#: A document's features for the text and for the metadata classifier.
+Views = tuple[np.ndarray, np.ndarray]
 
-    def learn(view: int) -> LinearModel:
-        docs = [labelled[i][view] for i in train] + [unlabelled[i][view] for i in taught[view]]
-        return fit(docs, np.array([*labels[train], *taught[view].values()]), least_ratio=ratios[view])
 
-    models = [learn(0), learn(1)]
-    for _ in range(rounds if len(unlabelled) else 0):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            margins = np.array([models[teacher].margin(doc[teacher]) for doc in unlabelled])
-            taught[pupil] |= _surest(margins, set(taught[pupil]), per_round)
-        models = [learn(0), learn(1)]
-    checked = np.array([[m.margin(labelled[i][v]) for v, m in enumerate(models)] for i in np.flatnonzero(held)])
-    return QualityModel(*models, _blend(checked.reshape(-1, 2), labels[held]))
+def _surest(margins: DataFrame, view: str, taken: set[int], count: int) -> dict[int, int]:
+    """Up to ``count`` ids not yet taken, with labels, that one classifier is surest about, among all documents.
+
+    Labels keep the proportion in which it gives them, and each needs odds of
+    at least 19 to 1.
+    """
+    good = margins.agg(F.avg((F.col(view) > 0).cast("double"))).first()[0] or 0.0
+    fresh = margins.where(F.abs(view) > float(np.log(19))).where(~F.col("id").isin(sorted(taken)))
+    found: dict[int, int] = {}
+    for label, share in ((1, good), (0, 1 - good)):
+        own = fresh.where((F.col(view) > 0) == bool(label)).orderBy(F.desc(F.abs(view)), "id")
+        found |= {r["id"]: label for r in own.select("id").limit(int(np.ceil(count * share))).collect()}
+    return found
 
 
 def quality_model(
@@ -135,11 +112,15 @@ def quality_model(
     label_col: str = "quality",
     metadata: Sequence[str] = METADATA,
     max_labelled: int = 6000,
-    max_unlabelled: int = 3000,
+    rounds: int = 2,
+    per_round: int = 300,
 ) -> QualityModel:
-    """Co-train on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents.
+    """Co-train on at most ``max_labelled`` labelled documents and on all others.
 
-    The samples are the only thing that reaches the driver, as feature numbers.
+    In every round, Spark scores all documents; the ``per_round`` unlabelled
+    ones of which a classifier is surest teach the other.  Only these and the
+    labelled sample reach the driver, as feature numbers.  Every fourth label
+    only calibrates.
     """
 
     @F.pandas_udf("struct<text:binary,metadata:binary>")
@@ -148,21 +129,49 @@ def quality_model(
         both = [(text_features(t).tobytes(), metadata_features(t, f).tobytes()) for t, f in rows]
         return pd.DataFrame(both, columns=["text", "metadata"])
 
-    known = labelled_sample(labels, id_col, label_col, max_labelled)
-    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL")
-    others = ids.join(labels.select(F.col(id_col).alias("id")), "id", "left_anti")
-    others = others.orderBy(F.xxhash64("id"), "id").limit(max_unlabelled).withColumn("label", F.lit(None).cast("int"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _fields(metadata).alias("fields"))
-    chosen = texts.join(F.broadcast(known.unionByName(others)), "id")
-    rows = chosen.select("id", "label", packed("text", "fields").alias("features")).collect()
-    rows.sort(key=lambda r: (r["id"], r["label"] is None, r["label"]))
-    views = lambda r: tuple(np.frombuffer(r["features"][v], np.int32) for v in ("text", "metadata"))
-    with_label = [r for r in rows if r["label"] is not None]
-    return co_train(
-        [views(r) for r in with_label],
-        np.array([r["label"] for r in with_label]),
-        [views(r) for r in rows if r["label"] is None],
-    )
+    texts = texts.where("id IS NOT NULL")
+
+    def features_of(chosen: DataFrame) -> list[tuple[int, Views]]:
+        rows = texts.join(F.broadcast(chosen), "id").select("id", "label", packed("text", "fields").alias("features")).collect()
+        rows.sort(key=lambda r: (r["id"], r["label"]))
+        return [(r, tuple(np.frombuffer(r["features"][v], np.int32) for v in ("text", "metadata"))) for r in rows]
+
+    sample = features_of(labelled_sample(labels, id_col, label_col, max_labelled))
+    known, views = np.array([r["label"] for r, _ in sample], np.int64), [v for _, v in sample]
+    held = np.arange(len(known)) % 4 == 3
+    taught: list[list[tuple[np.ndarray, int]]] = [[], []]
+    taken: list[set[int]] = [set(), set()]
+
+    def learn(view: int) -> LinearModel:
+        own = [(views[i][view], known[i]) for i in np.flatnonzero(~held)] + taught[view]
+        return fit([doc for doc, _ in own], np.array([label for _, label in own]), least_ratio=(1.0, 0.0)[view])
+
+    models = [learn(0), learn(1)]
+    for _ in range(rounds):
+        scored = stored(_with_margins(texts, *models), "quality-margins")
+        unlabelled = scored.join(labels.select(F.col(id_col).alias("id")), "id", "left_anti")
+        for teacher, pupil in (("text", 1), ("metadata", 0)):
+            sure = _surest(unlabelled, teacher, taken[pupil], per_round)
+            taken[pupil] |= set(sure)
+            if sure:
+                chosen = texts.sparkSession.createDataFrame(sorted(sure.items()), f"id {texts.schema['id'].dataType.simpleString()}, label int")
+                taught[pupil] += [(v[pupil], r["label"]) for r, v in features_of(chosen)]
+        models = [learn(0), learn(1)]
+    checked = np.array([[m.margin(views[i][v]) for v, m in enumerate(models)] for i in np.flatnonzero(held)])
+    return QualityModel(*models, _blend(checked.reshape(-1, 2), known[held]))
+
+
+def _with_margins(texts: DataFrame, text_model: LinearModel, metadata_model: LinearModel) -> DataFrame:
+    """Rows (id, text, metadata): how sure each classifier is of each document, and of what."""
+    model = QualityModel(text_model, metadata_model, np.zeros(3))
+
+    @F.pandas_udf("struct<text:double,metadata:double>")
+    def margins(texts: pd.Series, fields: pd.DataFrame) -> pd.DataFrame:
+        rows = zip(texts, fields.itertuples(index=False, name=None), strict=True)
+        return pd.DataFrame([model.margins(t, f) for t, f in rows], columns=["text", "metadata"], dtype=np.float64)
+
+    return texts.select("id", margins("text", "fields").alias("margins")).select("id", "margins.*")
 
 
 def _fields(metadata: Sequence[str]):
