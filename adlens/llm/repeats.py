@@ -2,15 +2,14 @@
 
 Every passage of 50 words has a seed: of the short runs of words in it, the one
 with the lowest hash.  Equal passages have equal seeds, so only documents that
-share a seed with another can share a passage.  Around each shared seed the
-match is extended to both sides, as far as there are passages of 50 words that
-also begin in an earlier document.  Overlapping ones join to the longest
-repeats, and their words are removed.
+share a seed with another can share a passage.  Around each shared seed, to both
+sides, the passages that contain it are looked up by a hash of all their words.
+Those that also begin in an earlier document are repeats; overlapping ones join
+to the longest, and their words are removed.
 
 No step compares pairs of documents.  It is enough to know, for each seed and
-each passage, the first document that has it, and Spark finds that before it
-moves any rows.  A passage that a third of all documents share costs no more
-than any other.
+each passage, the first document that has it.  Very common ones are broadcast
+to where their rows are, so none of them fills a task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from adlens.llm.tables import stored, words
+from adlens.llm.tables import dealt_by_key, joined_groups, stored, words
 
 #: Words in a seed.
 SEED = 16
@@ -114,9 +113,9 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _in_several(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that documents of different ids have, with the smallest of these ids."""
-    ends = rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    return ends.where("first_id < last_id").drop("last_id")
+    """The keys that documents of different ids have, with the smallest of these ids and the number ``n`` of rows."""
+    ends = rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n"))
+    return stored(ends.where("first_id < last_id").drop("last_id"), "shared")
 
 
 def repeated_passages(
@@ -131,11 +130,13 @@ def repeated_passages(
     """
     texts = _keyed(docs, id_col, text_col).where("id IS NOT NULL")
     seeds = stored(texts.mapInPandas(_seed_rows(passage), "id long, text_hash int, seed long, at int"), "seeds")
-    shared = seeds.join(_in_several(seeds, ["seed"]), "seed").groupBy("id", "text_hash")
-    around = texts.withColumn("text", _packed("text")).join(shared.agg(F.collect_set("at").alias("seeds")), ["id", "text_hash"])
+    shared = joined_groups(seeds, _in_several(seeds, ["seed"]), ["seed"], "n").groupBy("id", "text_hash")
+    places = stored(shared.agg(F.collect_set("at").alias("seeds")), "shared-seeds")
+    sharing, _ = dealt_by_key(texts, places, "id")
+    around = sharing.withColumn("text", _packed("text")).join(places, ["id", "text_hash"])
     schema = "id long, text_hash int, hash1 long, hash2 int, at int"
     passages = stored(around.mapInPandas(_passage_rows(passage), schema), "passages")
-    repeats = passages.join(_in_several(passages, ["hash1", "hash2"]), ["hash1", "hash2"]).where("first_id < id")
+    repeats = joined_groups(passages, _in_several(passages, ["hash1", "hash2"]), ["hash1", "hash2"], "n").where("first_id < id")
     return repeats.groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts"))
 
 
@@ -160,7 +161,8 @@ def cut_texts(docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_c
         return pd.DataFrame({"kept_text": [b" ".join(w).decode() for w in left], "n_kept": [len(w) for w in left]})
 
     repeats = stored(repeated_passages(docs, passage, id_col, text_col), "repeats")
-    cut = _keyed(docs, id_col, text_col).withColumn("text", _packed("text")).join(repeats, ["id", "text_hash"])
+    repeating, _ = dealt_by_key(_keyed(docs, id_col, text_col), repeats, "id")
+    cut = repeating.withColumn("text", _packed("text")).join(repeats, ["id", "text_hash"])
     return cut.select("id", "text_hash", kept("text", "starts").alias("cut")).select("id", "text_hash", "cut.*")
 
 

@@ -24,22 +24,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-#: Into how many groups ``joined_to_few`` deals keys: as many small numbers are broadcast at most, some 30 MB.
+#: Into how many groups ``dealt_by_key`` deals keys: as many small numbers are broadcast at most, some 30 MB.
 KEY_GROUPS = 1 << 20
 
 
-def joined_to_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """``rows`` left-joined with ``few``, which has only some of their keys; NULL keys match each other.
+def dealt_by_key(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key ``few`` may have, and those whose key it surely does not have.
 
-    Keys are dealt into groups, and the numbers of the groups that ``few``
-    has are broadcast.  Rows of other groups can't match and stay where they
-    are; only the rest move.  ``rows`` is read twice.
+    Keys are dealt into groups, and only the numbers of the groups that ``few``
+    has are broadcast, so no row moves.
     """
     group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int")
     taken = F.broadcast(few.select(group.alias("key_group")).distinct())
     dealt = rows.withColumn("key_group", group)
-    here = dealt.join(taken, "key_group", "left_anti").drop("key_group")
-    moving = dealt.join(taken, "key_group", "left_semi").drop("key_group")
+    return tuple(dealt.join(taken, "key_group", how).drop("key_group") for how in ("left_semi", "left_anti"))
+
+
+def joined_to_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``few``, which has only some of their keys; NULL keys match each other.
+
+    Rows that can't match stay where they are.  ``rows`` is read twice.
+    """
+    moving, here = dealt_by_key(rows, few, key)
     joined = moving.join(few.withColumnRenamed(key, "few_key"), F.col(key).eqNullSafe(F.col("few_key")), "left").drop("few_key")
     return here.unionByName(joined, allowMissingColumns=True)
 
