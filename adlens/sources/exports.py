@@ -67,12 +67,16 @@ def date_text(d: DateLike) -> str:
 def in_window(lo: DateLike, hi: DateLike) -> Column:
     """Whether the raw ``date`` text lies in an inclusive range.
 
-    Text that sorts before the year 1000 or after 2999, like ``31/12/2024``, is
-    no date in ISO form.  It passes, so that parsing fails on it instead of the
-    row being lost.
+    Text in another form, like ``12/30/2024``, passes too, so that parsing
+    fails on it instead of the row being lost.  Scans skip rows by the order of
+    the text, so it must sort before or after all dates of this century, or, like
+    ``20240102``, among those of the window's years.
     """
-    date = F.col("date")
-    return date.between(date_text(lo), date_text(hi)) | (date < "1000") | (date >= "3")
+    date, year = F.col("date"), date_text(hi)[:4]
+    inside = date.between(date_text(lo), date_text(hi))
+    exactly = date.try_cast("date").between(*[F.lit(date_text(bound)).cast("date") for bound in (lo, hi)])
+    of_last_year = (date >= f"{year}.") & (date < f"{year}:")
+    return (inside | (date < "2000") | (date >= "21") | of_last_year) & F.coalesce(exactly, F.lit(True))
 
 
 def parse_date(c: str = "date") -> Column:
@@ -91,7 +95,10 @@ def parse_date(c: str = "date") -> Column:
 
 
 # Cells that spreadsheets and data tools write for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def read_table(
@@ -100,12 +107,13 @@ def read_table(
     """Read one raw table; ``options`` go to Spark's reader.
 
     CSV is read with a header and every cell as text.  Quoted cells may hold
-    commas, line breaks and doubled quotes, and a missing-value token is NULL.
+    commas and doubled quotes, and a missing-value token is NULL.  If cells hold
+    line breaks, pass ``multiLine=True``; each file is then read by one task.
     Dates in ``date_format`` become ISO text; one in another form stays as it
     is, so that parsing reports it.
     """
     if fmt == "csv":
-        plain = {"header": True, "inferSchema": False, "quote": '"', "escape": '"', "multiLine": True}
+        plain = {"header": True, "inferSchema": False, "quote": '"', "escape": '"'}
         df = spark.read.options(**{**plain, **options}).csv(path)
         cells = {c: F.col("`" + c.replace("`", "``") + "`") for c in df.columns}
         known = {c: F.when(~cell.isin(*MISSING_TOKENS), cell) for c, cell in cells.items()}

@@ -1,21 +1,24 @@
-"""Refreshing the stored daily model by merging batches of export rows.
-
-Instead of rebuilding the daily model from every ad row, each new batch of
-export rows is merged into stored tables:
-
-1. the batch's exact sums per (date, channel) are stored as its *partial*;
-2. for the dates the batch touches, the per-channel totals are recomputed
-   from the partials of all merged batches and upserted;
-3. the daily combined rows of those dates (every ledger row of the date,
-   with the date's new totals and ratios) are upserted; other dates are not
-   touched;
-4. the batch id is recorded in the merge log.
-
-A batch already in the log is skipped, so rerunning a merge is a no-op.  A
-merge interrupted before step 4 is simply run again on resume: partials of
-unlogged batches are ignored, and its rewrites supersede the partial ones.
-Upserts are appends of versioned rows (see :class:`KeyedLog`); nothing is
-deleted.  Every step is a Spark job over the batch or over day-grain tables.
+"""Refreshing the stored daily model by merging deliveries of export and ledger rows.
+
+Instead of rebuilding the daily model from every ad row, each delivery is
+merged into stored tables:
+
+1. its ledger rows are stored; they replace all earlier ledger rows of their
+   dates;
+2. its exact ad sums per (date, channel) are stored as its *partial*, and the
+   totals of the dates it touches are recomputed from the partials of all
+   merged deliveries;
+3. the daily combined rows of all dates it touches (every ledger row held for
+   the date, with the date's totals and ratios) replace the earlier ones;
+   other dates are not touched;
+4. the delivery and its version are recorded in the merge log.
+
+Readers see only versions in the merge log, so a merge interrupted before step
+4 stays invisible; it is simply run again, under a new version.  A delivery
+already in the log is skipped, so rerunning a merge is a no-op.  Every write
+appends (see :class:`KeyedLog`); nothing is deleted, and the model can be read
+as of any delivery.  Every step is a Spark job over the delivery or over
+day-grain tables.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import datetime as _dt
 import time
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -43,7 +46,7 @@ from adlens.plans.data import MarketingData
 from adlens.plans.model_queries import DAILY_COMBINED_SQL
 from adlens.session import new_output_dir
 from adlens.sources.exports import AdExport, marketing_rows
-from adlens.sources.ledger import business_rows
+from adlens.sources.ledger import BUSINESS_COLUMNS, business_rows
 from adlens.streaming.store import KeyedLog
 
 LEDGER_BATCH = "ledger"
@@ -67,34 +70,26 @@ _COMBINED_TYPES = {
     "spend": DecimalType(28, 4), "attributed_revenue": DecimalType(28, 4), "roas": DoubleType(),
     "mer": DoubleType(), "cac": DoubleType(), "attribution_rate": DoubleType(),
 }
-COMBINED_SCHEMA = StructType(
-    [StructField("ordinal", LongType())] + [StructField(c, _COMBINED_TYPES[c]) for c in DAILY_COMBINED_COLUMNS]
-)
+COMBINED_SCHEMA = StructType([StructField(c, _COMBINED_TYPES[c]) for c in DAILY_COMBINED_COLUMNS])
+LEDGER_SCHEMA = StructType([StructField(c, _COMBINED_TYPES[c]) for c in BUSINESS_COLUMNS])
 LOG_SCHEMA = StructType([StructField("batch_id", StringType()), StructField("merged_version", LongType())])
 
 
-_LEDGER_VALUES = ("orders", "new_orders", "new_customers", "total_revenue", "gross_profit", "cogs")
-
-
-def _with_ordinal(rows: DataFrame) -> DataFrame:
-    """Number the ledger rows of each date by their ledger values (a date may
-    repeat), so a date's rows keep their numbers from one version to the next."""
-    order = [F.col(c).asc_nulls_first() for c in _LEDGER_VALUES]
-    w = Window.partitionBy("date").orderBy(*order)
-    return rows.select(F.row_number().over(w).cast("bigint").alias("ordinal"), *DAILY_COMBINED_COLUMNS)
-
-
 class IncrementalDailyModel:
-    """The daily model stored under ``root`` and refreshed batch by batch."""
+    """The daily model stored under ``root`` and refreshed delivery by delivery.
 
-    def __init__(self, spark: SparkSession, root: str, ledger_raw: DataFrame):
+    ``ledger_raw`` is a ledger to begin with; later rows come with deliveries.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ledger_raw: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.business = business_rows(ledger_raw)
+        self.ledger_raw = ledger_raw
         self.partials = KeyedLog(spark, f"{self.root}/partials", ["batch_id", "date", "channel"], PARTIAL_SCHEMA)
         self.channel_totals = KeyedLog(spark, f"{self.root}/daily_by_channel", ["date", "channel"],
                                        CHANNEL_TOTALS_SCHEMA)
-        self.combined = KeyedLog(spark, f"{self.root}/daily_combined", ["date", "ordinal"], COMBINED_SCHEMA)
+        self.ledger = KeyedLog(spark, f"{self.root}/ledger", ["date"], LEDGER_SCHEMA)
+        self.combined = KeyedLog(spark, f"{self.root}/daily_combined", ["date"], COMBINED_SCHEMA)
         self.log_path = f"{self.root}/merged_batches"
         self._merged: dict[str, int] | None = None
 
@@ -124,50 +119,55 @@ class IncrementalDailyModel:
             self._merged[batch_id] = version
 
     def initialize(self) -> bool:
-        """Store every ledger row with zero ad totals, once."""
-        merged = self.merged()
-        if LEDGER_BATCH in merged:
-            return False
-        version = self._next_version(merged)
-        empty = self.spark.createDataFrame([], DAY_SUMS_SCHEMA)
-        self.combined.append(_with_ordinal(daily_model(self.business, empty)), version)
-        self._record(LEDGER_BATCH, version)
-        return True
+        """Store the ledger to begin with, once."""
+        return self.ledger_raw is not None and self._merge(LEDGER_BATCH, [], self.ledger_raw)
+
+    def merge(self, batch_id: str, exports: list[AdExport], ledger_raw: DataFrame | None = None) -> bool:
+        """Merge one delivery of export rows, ledger rows or both; False when it was merged before.
+
+        Export rows are added.  Ledger rows replace all those of their dates.
+        """
+        self.initialize()
+        return self._merge(batch_id, exports, ledger_raw)
 
-    def merge(self, batch_id: str, exports: list[AdExport]) -> bool:
-        """Merge one batch of export rows; False when it was merged before."""
+    def _merge(self, batch_id: str, exports: list[AdExport], ledger_raw: DataFrame | None) -> bool:
         merged = self.merged()
-        if LEDGER_BATCH not in merged:
-            self.initialize()
-            merged = self.merged()
         if batch_id in merged:
             return False
         version = self._next_version(merged)
-        sums = daily_channel_sums(marketing_rows(exports)).withColumn("batch_id", F.lit(batch_id))
-        self.partials.append(sums, version)
-
-        # Dates this batch touches: its own partial rows, just written.
-        this_batch = self.partials.history().where(F.col("version") == version)
-        touched = this_batch.select("date").distinct()
-        logged = list(merged) + [batch_id]
-        relevant = self.partials.current().where(F.col("batch_id").isin(logged)).join(touched, "date", "left_semi")
-        self.channel_totals.append(summarize(relevant, ["date", "channel"]), version)
-
-        # The touched dates' new totals, read back from what was just written.
-        totals = self.channel_totals.history().where(F.col("version") == version)
-        day = summarize(totals, ["date"])
-        ledger = self.business.join(touched, "date", "left_semi")
-        self.combined.append(_with_ordinal(daily_model(ledger, day)), version)
+        versions = [*merged.values(), version]
+        touched = self.spark.createDataFrame([], "date date")
+        if ledger_raw is not None:
+            self.ledger.append(business_rows(ledger_raw), version)
+            touched = touched.union(self.ledger.history([version]).select("date"))
+        if exports:
+            sums = daily_channel_sums(marketing_rows(exports)).withColumn("batch_id", F.lit(batch_id))
+            self.partials.append(sums, version)
+            days = self.partials.history([version]).select("date").distinct()
+            relevant = self.partials.history(versions).join(days, "date", "left_semi")
+            self.channel_totals.append(summarize(relevant, ["date", "channel"]), version)
+            touched = touched.union(days)
+        touched = touched.distinct()
+        ledger = self.ledger.newest_rows(versions).join(touched, "date", "left_semi")
+        totals = self.channel_totals.current(versions).join(touched, "date", "left_semi")
+        self.combined.append(daily_model(ledger, summarize(totals, ["date"])), version)
         self._record(batch_id, version)
         return True
 
-    def daily_combined(self) -> DataFrame:
-        """The stored daily model: one row per ledger row, money as double."""
-        return to_output(self.combined.current().select(*DAILY_COMBINED_COLUMNS))
+    def _versions(self, as_of: str | None) -> list[int]:
+        merged = self.merged()
+        return [v for v in merged.values() if as_of is None or v <= merged[as_of]]
+
+    def daily_combined(self, as_of: str | None = None) -> DataFrame:
+        """The stored daily model: one row per ledger row, money as double.
+
+        ``as_of`` names a merged delivery and gives the model as it was after it.
+        """
+        return to_output(self.combined.newest_rows(self._versions(as_of)))
 
-    def daily_by_channel(self) -> DataFrame:
+    def daily_by_channel(self, as_of: str | None = None) -> DataFrame:
         """The stored daily per-channel totals, money as double."""
-        return to_output(self.channel_totals.current())
+        return to_output(self.channel_totals.current(self._versions(as_of)))
 
 
 def export_batches(exports: list[AdExport], period: str = "month") -> Iterator[tuple[str, list[AdExport]]]:

@@ -13,6 +13,8 @@ classpath, an upsert into that table replaces this class.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +41,35 @@ class KeyedLog:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         rows.withColumn(VERSION, F.lit(version).cast("bigint")).write.mode("append").parquet(self.path)
 
-    def history(self) -> DataFrame:
-        """Every stored row with its version; empty before the first write."""
+    def history(self, versions: Collection[int] | None = None) -> DataFrame:
+        """Every stored row with its version, of the given versions only if there are any given.
+
+        Empty before the first write.
+        """
         try:
-            return self.spark.read.schema(self.stored_schema).parquet(self.path)
+            rows = self.spark.read.schema(self.stored_schema).parquet(self.path)
+            return rows if versions is None else rows.where(F.col(VERSION).isin(sorted(versions)))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], self.stored_schema)
 
-    def current(self) -> DataFrame:
-        """One row per key: the values written by the newest version."""
+    def current(self, versions: Collection[int] | None = None) -> DataFrame:
+        """One row per key: the values written by the newest version, or by the newest of those given."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = self.history().groupBy(*self.keys).agg(
+        latest = self.history(versions).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(VERSION)).alias("v")
         )
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
             *[f.name for f in self.schema.fields]
         )
+
+    def newest_rows(self, versions: Collection[int]) -> DataFrame:
+        """All rows that the newest of the given versions wrote for each key.
+
+        A key may have several rows.  A version that writes it replaces them
+        all, also by fewer.
+        """
+        rows = self.history(versions)
+        newest = rows.groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
+        return rows.join(newest, [*self.keys, VERSION]).select(*[f.name for f in self.schema.fields])

@@ -138,6 +138,50 @@ def test_incremental_merges_equal_full_build_and_reruns_are_noops(spark, sf_smal
     assert same_rows(resumed.daily_by_channel().drop("roas"), daily_by_channel(data.marketing()).drop("roas"))
 
 
+def _ledger_of(spark, *days):
+    """Ledger rows invented for the test: (date, orders)."""
+    rows = [(d, str(n), "1", "1", "10", "5", "5") for d, n in days]
+    columns = "date,num_orders,num_new_orders,new_customers,total_revenue,gross_profit,cogs"
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split(",")))
+
+
+def _ads_of(spark, *days):
+    """Export rows invented for the test: (date, spend)."""
+    columns = "date string, tactic string, state string, campaign string, impression string, clicks string"
+    rows = [(d, "t", "CA", "c", "1", "1", str(spend), "2") for d, spend in days]
+    return [AdExport("Facebook", spark.createDataFrame(rows, f"{columns}, spend string, attributed_revenue string"))]
+
+
+def _days(model, as_of=None):
+    return sorted((str(r["date"]), r["orders"], r["spend"]) for r in model.daily_combined(as_of).collect())
+
+
+def test_the_ledger_grows_and_is_restated(spark, scratch_dir, monkeypatch):
+    model = IncrementalDailyModel(spark, os.path.join(scratch_dir, "model"))
+    first = _ledger_of(spark, ("2024-01-01", 1), ("2024-01-02", 2), ("2024-01-02", 2))
+    assert model.merge("first", _ads_of(spark, ("2024-01-01", 5), ("2024-01-03", 7)), first)
+    after_first = [("2024-01-01", 1, 5.0), ("2024-01-02", 2, 0.0), ("2024-01-02", 2, 0.0)]
+    assert _days(model) == after_first
+
+    # A merge that stops before it is logged changes nothing that readers see.
+    restated = _ledger_of(spark, ("2024-01-02", 9), ("2024-01-03", 3))
+    ads = _ads_of(spark, ("2024-01-01", 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(model, "_record", lambda *_: (_ for _ in ()).throw(RuntimeError("executor lost")))
+        with pytest.raises(RuntimeError):
+            model.merge("second", ads, restated)
+    again = IncrementalDailyModel(spark, os.path.join(scratch_dir, "model"))
+    assert _days(model) == _days(again) == after_first
+
+    assert again.merge("second", ads, restated)
+    assert not again.merge("second", ads, restated)
+    after_second = [("2024-01-01", 1, 6.0), ("2024-01-02", 9, 0.0), ("2024-01-03", 3, 7.0)]
+    assert _days(again) == after_second
+    assert again.merge("the ledger of the second again", [], restated)
+    assert _days(again) == after_second
+    assert _days(again, as_of="first") == after_first
+
+
 def test_measure_checks_count_bad_cells(spark):
     # Made-up export rows with known dirty cells.
     raw = spark.createDataFrame(

@@ -51,24 +51,42 @@ def test_a_stream_without_files_is_an_error(spark, scratch_dir):
         streaming_daily_channel_totals(spark, scratch_dir)
 
 
-def test_a_malformed_date_fails_a_windowed_read_too(spark):
-    raw = spark.createDataFrame([_row("2024-01-01"), _row("30/12/2024")], EXPORT)
+@pytest.mark.parametrize("text", ["30/12/2024", "12/30/2024", "15/01/2024", "20/01/2024", "20240102", "2024/01/02", "soon"])
+def test_a_malformed_date_fails_a_windowed_read_too(spark, text):
+    raw = spark.createDataFrame([_row("2024-01-01"), _row(text)], EXPORT)
     data = MarketingData([AdExport("Facebook", raw)], _ledger(spark, "2024-01-01", "2024-01-02"))
     with pytest.raises(Exception, match="malformed date"):
         data.select(Filters()).fm.collect()
 
 
+def test_dates_outside_the_window_are_left_out(spark):
+    raw = spark.createDataFrame([_row(d) for d in ("1999-12-31", "2023-12-31", "2024-01-01", "2024-01-03", "2101-01-01")], EXPORT)
+    data = MarketingData([AdExport("Facebook", raw)], _ledger(spark, "2024-01-01", "2024-01-02"))
+    days = data.marketing(data.span).select("date").collect()
+    assert [str(r["date"]) for r in days] == ["2024-01-01"]
+
+
 def test_csv_cells_as_other_tools_write_them(spark, scratch_dir):
     path = os.path.join(scratch_dir, "ads.csv")
     with open(path, "w", encoding="utf-8", newline="") as out:
         out.write('Date,state,campaign,spend\n31/12/2024,NA,"say ""hi"", now",5\n2024,CA,"two\nlines",n/a\n')
-    rows = read_table(spark, path, "csv", date_format="dd/MM/yyyy").collect()
+    rows = read_table(spark, path, "csv", date_format="dd/MM/yyyy", multiLine=True).collect()
     assert [tuple(r) for r in rows] == [
         ("2024-12-31", None, 'say "hi", now', "5"),
         ("not in the given form: 2024", "CA", "two\nlines", None),
     ]
 
 
+def test_missing_value_tokens_of_a_csv_file(spark, scratch_dir):
+    tokens = ["", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"]
+    tokens += ["1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+    kept = ["na", "None ", "-", "\\N"]
+    path = os.path.join(scratch_dir, "ads.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("date,state\n" + "".join(f"2024-01-01,{t}\n" for t in tokens + kept))
+    assert [r["state"] for r in read_table(spark, path, "csv").collect()] == [None] * len(tokens) + kept
+
+
 def test_late_rows_restate_a_day(spark):
     late = dt.datetime(2024, 1, 9, 6)
     raw = spark.createDataFrame([_row("2024-01-01"), _row("2024-01-01"), _row("2024-01-01", "5.50", late), _row("2024-01-08", "1", late)], EXPORT)
