@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import summary as sm
 from adlens.operators.filters import Filters
+from adlens.operators.model import daily_channel_sums
+from adlens.operators.revenue_model import channel_revenue
 from adlens.plans.data import MarketingData, Selection
 from adlens.plans.selections import EXAMPLE_SELECTION
 from adlens.plans.sql_base import (
@@ -193,3 +195,9 @@ def period_change(data: MarketingData, start: dt.date, end: dt.date) -> DataFram
 def kpi_period_change(spark: SparkSession, path: str) -> DataFrame:
     """Headline KPIs of the last quarter of 2025 against the 92 days before it."""
     return period_change(MarketingData.from_folder(spark, path), dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+
+
+def channel_revenue_model(spark: SparkSession, path: str) -> DataFrame:
+    """What an extra dollar spent in each channel brings in by the ledger, beside what the platforms claim."""
+    data = MarketingData.from_folder(spark, path)
+    return channel_revenue(data.business(), daily_channel_sums(data.marketing()), [e.channel for e in data.exports])
