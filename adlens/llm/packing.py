@@ -27,7 +27,7 @@ STEP = 8
 #: Groups in which the pieces of one length are ranked.
 GROUPS = 1024
 #: Documents whose pieces are held at once.
-AT_ONCE = 500
+AT_ONCE = 200
 
 
 def token_pieces(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -89,18 +90,16 @@ def _blend(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 Views = tuple[np.ndarray, np.ndarray]
 
 
-def _surest(margins: DataFrame, view: str, taken: set[int], count: int) -> dict[int, int]:
-    """Up to ``count`` ids not yet taken, with labels, that one classifier is surest about, among all documents.
+def _surest(margins: np.ndarray, good: float, taken: set[int], count: int) -> dict[int, int]:
+    """Up to ``count`` documents not yet taken, with labels, that the margins are surest about.
 
-    Labels keep the proportion in which it gives them, and each needs odds of
-    at least 19 to 1.
+    A share of ``good`` of them is good, and each needs odds of at least 19 to 1.
     """
-    good = margins.agg(F.avg((F.col(view) > 0).cast("double"))).first()[0] or 0.0
-    fresh = margins.where(F.abs(view) > float(np.log(19))).where(~F.col("id").isin(sorted(taken)))
     found: dict[int, int] = {}
     for label, share in ((1, good), (0, 1 - good)):
-        own = fresh.where((F.col(view) > 0) == bool(label)).orderBy(F.desc(F.abs(view)), "id")
-        found |= {r["id"]: label for r in own.select("id").limit(int(np.ceil(count * share))).collect()}
+        order = np.argsort(-margins if label else margins, kind="stable")
+        sure = [int(i) for i in order if abs(margins[i]) > np.log(19) and (margins[i] > 0) == label and i not in taken]
+        found |= dict.fromkeys(sure[: int(np.ceil(count * share))], label)
     return found
 
 
@@ -117,10 +116,12 @@ def quality_model(
 ) -> QualityModel:
     """Co-train on at most ``max_labelled`` labelled documents and on all others.
 
-    In every round, Spark scores all documents; the ``per_round`` unlabelled
-    ones of which a classifier is surest teach the other.  Only these and the
-    labelled sample reach the driver, as feature numbers.  Every fourth label
-    only calibrates.
+    Spark scores all documents with what the labels alone teach.  Of the
+    unlabelled ones, those of which either classifier is surest, ``per_round``
+    times ``rounds`` of each label, form a pool.  In every round, each
+    classifier picks the ``per_round`` it is now surest about, and the other
+    learns from them.  Only the pool and the labelled sample reach the driver,
+    as feature numbers.  Every fourth label only calibrates.
     """
 
     @F.pandas_udf("struct<text:binary,metadata:binary>")
@@ -140,23 +141,29 @@ def quality_model(
     sample = features_of(labelled_sample(labels, id_col, label_col, max_labelled))
     known, views = np.array([r["label"] for r, _ in sample], np.int64), [v for _, v in sample]
     held = np.arange(len(known)) % 4 == 3
-    taught: list[list[tuple[np.ndarray, int]]] = [[], []]
-    taken: list[set[int]] = [set(), set()]
+    taught: list[dict[int, int]] = [{}, {}]
+    pool: list[Views] = []
 
     def learn(view: int) -> LinearModel:
-        own = [(views[i][view], known[i]) for i in np.flatnonzero(~held)] + taught[view]
+        own = [(views[i][view], known[i]) for i in np.flatnonzero(~held)]
+        own += [(pool[i][view], label) for i, label in taught[view].items()]
         return fit([doc for doc, _ in own], np.array([label for _, label in own]), least_ratio=(1.0, 0.0)[view])
 
     models = [learn(0), learn(1)]
-    for _ in range(rounds):
-        scored = stored(_with_margins(texts, *models), "quality-margins")
-        unlabelled = scored.join(labels.select(F.col(id_col).alias("id")), "id", "left_anti")
-        for teacher, pupil in (("text", 1), ("metadata", 0)):
-            sure = _surest(unlabelled, teacher, taken[pupil], per_round)
-            taken[pupil] |= set(sure)
-            if sure:
-                chosen = texts.sparkSession.createDataFrame(sorted(sure.items()), f"id {texts.schema['id'].dataType.simpleString()}, label int")
-                taught[pupil] += [(v[pupil], r["label"]) for r, v in features_of(chosen)]
+    scored = stored(_with_margins(texts, *models), "quality-margins")
+    unlabelled = scored.join(labels.select(F.col(id_col).alias("id")), "id", "left_anti")
+    good = unlabelled.agg(*[F.avg((F.col(view) > 0).cast("double")) for view in ("text", "metadata")]).first()
+    surest = [
+        unlabelled.orderBy(order(view), "id").limit(per_round * rounds).select("id")
+        for view in ("text", "metadata")
+        for order in (F.asc, F.desc)
+    ]
+    chosen = stored(reduce(DataFrame.union, surest).distinct().withColumn("label", F.lit(0)), "quality-pool")
+    pool += [both for _, both in features_of(chosen)]
+    for _ in range(rounds if pool else 0):
+        for teacher, pupil in ((0, 1), (1, 0)):
+            margins = np.array([models[teacher].margin(doc[teacher]) for doc in pool])
+            taught[pupil] |= _surest(margins, good[teacher], set(taught[pupil]), per_round)
         models = [learn(0), learn(1)]
     checked = np.array([[m.margin(views[i][v]) for v, m in enumerate(models)] for i in np.flatnonzero(held)])
     return QualityModel(*models, _blend(checked.reshape(-1, 2), known[held]))
