@@ -42,15 +42,15 @@ def summarize(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*measure_sums())
 
 
+def total_sums() -> list[Column]:
+    """Sum expressions for the four measures that are 0, not NULL, without rows."""
+    zeros = {"impressions": F.lit(0).cast("bigint"), "clicks": F.lit(0).cast("bigint")}
+    return [F.coalesce(F.sum(m), zeros.get(m, F.lit(0).cast(MONEY))).alias(m) for m in MEASURES]
+
+
 def grand_total(df: DataFrame) -> DataFrame:
     """One row of the four measure sums; an empty input sums to 0, not NULL."""
-    zero_money = F.lit(0).cast(MONEY)
-    return df.agg(
-        F.coalesce(F.sum("impressions"), F.lit(0).cast("bigint")).alias("impressions"),
-        F.coalesce(F.sum("clicks"), F.lit(0).cast("bigint")).alias("clicks"),
-        F.coalesce(F.sum("spend"), zero_money).alias("spend"),
-        F.coalesce(F.sum("attributed_revenue"), zero_money).alias("attributed_revenue"),
-    )
+    return df.agg(*total_sums())
 
 
 def to_output(df: DataFrame) -> DataFrame:

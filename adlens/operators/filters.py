@@ -23,9 +23,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.ratios import money
-from adlens.operators.aggregates import to_output
-
 DIMENSIONS = ("channel", "state", "tactic")
 
 
@@ -126,6 +123,14 @@ def filter_marketing(marketing: DataFrame, filters: Filters) -> DataFrame:
     return marketing.where(marketing_predicate(filters))
 
 
+def flag_selected(marketing: DataFrame, filters: Filters) -> DataFrame:
+    """All marketing rows with ``selected``: whether a row belongs to FM.
+
+    For views that set selected rows against all rows in one pass.
+    """
+    return marketing.withColumn("selected", F.coalesce(marketing_predicate(filters), F.lit(False)))
+
+
 def filter_dates(df: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
     """Rows of a dated table within an inclusive range (FB, the daily table)."""
     return df.where(date_predicate(_as_date(start), _as_date(end)))
@@ -165,61 +170,24 @@ def ledger_span(business: DataFrame) -> tuple[_dt.date, _dt.date]:
     return (row["lo"], row["hi"])
 
 
-def filter_summary(
-    marketing: DataFrame,
-    fm: DataFrame,
-    fb: DataFrame,
-    filters: Filters,
-    rows_column: str | None = None,
-) -> DataFrame:
+def filter_summary(ads: DataFrame, fb: DataFrame, filters: Filters, rows_column: str | None = None) -> DataFrame:
     """Date range, counts of *selected* channels, states and tactics, row counts.
 
-    An unset list selects every value over all marketing rows (a NULL state
-    or tactic counts as one value); a given list counts its own entries.
-    When ``fm`` is pre-aggregated, ``rows_column`` names its row counts.
+    ``ads`` are all marketing rows flagged by :func:`flag_selected`, read once.
+    An unset list selects every value over all of them (a NULL state or tactic
+    counts as one value); a given list counts its own entries.  When ``ads`` is
+    pre-aggregated, ``rows_column`` names its row counts.
     """
-    dims = dimension_values(marketing).groupBy("dimension").count()
-    counts = dims.groupBy().agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("dimension") == d, F.col("count"))), F.lit(0)).cast("bigint").alias(d)
-            for d in DIMENSIONS
-        ]
-    )
+    rows = F.lit(1) if rows_column is None else F.col(rows_column)
+    combinations = ads.groupBy(*DIMENSIONS).agg(F.sum(F.when(F.col("selected"), rows)).alias("records"))
     selected = []
     for d, values in (("channel", filters.channels), ("state", filters.states), ("tactic", filters.tactics)):
-        col = F.col(d) if values is None else F.lit(len(set(values))).cast("bigint")
-        selected.append(col.alias(f"{d}s_selected"))
-    counted = F.count(F.lit(1)) if rows_column is None else F.coalesce(F.sum(rows_column), F.lit(0))
-    records = fm.agg(counted.cast("bigint").alias("marketing_records"))
-    days = fb.agg(F.count(F.lit(1)).alias("business_days"))
-    head = counts.select(
-        F.lit(filters.start).cast("date").alias("start_date"),
-        F.lit(filters.end).cast("date").alias("end_date"),
-        *selected,
+        # A struct is never NULL itself, so a NULL value counts.
+        count = F.count_distinct(F.struct(d)) if values is None else F.lit(len(set(values))).cast("bigint")
+        selected.append(count.alias(f"{d}s_selected"))
+    counts = combinations.agg(
+        *selected, F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("marketing_records")
     )
-    return head.crossJoin(records).crossJoin(days)
-
-
-def value_bounds(
-    business: DataFrame,
-    marketing: DataFrame,
-    campaigns: DataFrame,
-    daily: DataFrame,
-) -> DataFrame:
-    """Ranges bounding the selectors, as one row of global aggregates.
-
-    Each part is a one-row aggregate, so the cross joins pair single rows.
-    """
-    dates = business.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
-    rows = marketing.agg(
-        F.max("roas").alias("max_row_roas"),
-        F.max(money("spend")).alias("max_row_spend"),
-    )
-    camp = campaigns.agg(F.max(money("spend")).alias("max_campaign_spend"))
-    days = daily.agg(
-        F.min(money("spend")).alias("min_daily_spend"),
-        F.max(money("spend")).alias("max_daily_spend"),
-        F.max("roas").alias("max_daily_roas"),
-        F.max("conversion_rate").alias("max_daily_conversion_rate"),
-    )
-    return to_output(dates.crossJoin(rows).crossJoin(camp).crossJoin(days))
+    days = fb.agg(F.count(F.lit(1)).alias("business_days"))
+    dates = [F.lit(day).cast("date").alias(name) for name, day in (("start_date", filters.start), ("end_date", filters.end))]
+    return counts.select(*dates, *counts.columns).crossJoin(days)

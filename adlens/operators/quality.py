@@ -207,6 +207,16 @@ def export_lag_checks(exports: list[AdExport]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def rows_with_export_day(exports: list[AdExport], window=None) -> DataFrame:
+    """Typed rows of all exports with ``export_day``, the UTC day they were exported on."""
+    rows = reduce(
+        lambda a, b: a.unionByName(b),
+        (conform_export(e.raw, e.channel, window, keep=("pulled_at",)) for e in exports),
+    )
+    day = F.floor(F.unix_seconds(F.col("pulled_at").cast("timestamp")) / F.lit(86400)).cast("int")
+    return rows.withColumn("export_day", F.date_from_unix_date(day))
+
+
 def late_row_restatement(exports: list[AdExport]) -> DataFrame:
     """How far late export rows restate past days, per report date and channel.
 
@@ -216,11 +226,7 @@ def late_row_restatement(exports: list[AdExport]) -> DataFrame:
     anything else, so no date is ever gathered row by row.
     """
     measures = ("impressions", "clicks", "spend", "attributed_revenue")
-    rows = reduce(
-        lambda a, b: a.unionByName(b), (conform_export(e.raw, e.channel, keep=("pulled_at",)) for e in exports)
-    )
-    pulled_day = F.floor(F.unix_seconds(F.col("pulled_at").cast("timestamp")) / F.lit(86400)).cast("int")
-    runs = rows.groupBy("date", "channel", F.date_from_unix_date(pulled_day).alias("run")).agg(
+    runs = rows_with_export_day(exports).groupBy("date", "channel", F.col("export_day").alias("run")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(m).alias(m) for m in measures]
     )
     days = runs.groupBy("date", "channel").agg(

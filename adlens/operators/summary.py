@@ -8,13 +8,12 @@ combine them pair single rows.  Empty sums are 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.numeric import MONEY
 from adlens.functions.ratios import div, div0
-from adlens.operators.aggregates import grand_total, summarize, to_output
-from adlens.operators.breakdowns import best_channel, breakdown_sums
+from adlens.operators.aggregates import grand_total, measure_sums, to_output, total_sums
 
 KPI_COLUMNS = (
     "total_spend", "total_revenue", "total_attributed_revenue", "total_impressions", "total_clicks",
@@ -32,26 +31,32 @@ def _business_totals(fb: DataFrame) -> DataFrame:
     )
 
 
-def kpi_totals(fm: DataFrame, fb: DataFrame) -> DataFrame:
-    """One row of exact totals and the headline ratios (0 on a zero divisor).
-
-    MER and CAC set filtered spend against business totals that follow only
-    the date range.
-    """
-    ads = grand_total(fm).select(
-        F.col("spend").alias("total_spend"),
-        F.col("attributed_revenue").alias("total_attributed_revenue"),
-        F.col("impressions").alias("total_impressions"),
-        F.col("clicks").alias("total_clicks"),
+def _with_headline_ratios(ads: DataFrame, fb: DataFrame) -> DataFrame:
+    """One row of ad totals beside the business totals and the headline ratios."""
+    named = ads.withColumnsRenamed(
+        {
+            "spend": "total_spend",
+            "attributed_revenue": "total_attributed_revenue",
+            "impressions": "total_impressions",
+            "clicks": "total_clicks",
+        }
     )
-    both = ads.crossJoin(_business_totals(fb))
-    return both.withColumns(
+    return named.crossJoin(_business_totals(fb)).withColumns(
         {
             "overall_roas": div0("total_attributed_revenue", "total_spend"),
             "mer": div0("total_revenue", "total_spend"),
             "cac": div0("total_spend", "total_new_customers"),
         }
-    ).select(*KPI_COLUMNS)
+    )
+
+
+def kpi_totals(fm: DataFrame, fb: DataFrame) -> DataFrame:
+    """One row of exact totals and the headline ratios (0 on a zero divisor).
+
+    MER and CAC set filtered spend against business totals that follow only
+    the date range.
+    """
+    return _with_headline_ratios(grand_total(fm), fb).select(*KPI_COLUMNS)
 
 
 def kpi_summary(fm: DataFrame, fb: DataFrame) -> DataFrame:
@@ -59,56 +64,80 @@ def kpi_summary(fm: DataFrame, fb: DataFrame) -> DataFrame:
     return to_output(kpi_totals(fm, fb))
 
 
-def _daily_attributed_total(analysis: DataFrame) -> DataFrame:
-    return analysis.agg(F.coalesce(F.sum("attributed_revenue"), F.lit(0).cast(MONEY)).alias("daily_attributed"))
+def attribution_sums(ads: DataFrame, fb: DataFrame) -> DataFrame:
+    """What the attribution views need of each channel, from one pass over the ad rows.
+
+    ``ads`` are ad rows, or their sums per day, flagged by ``selected``.
+    ``spend`` and ``attributed_revenue`` are those of selected rows, and
+    ``selected`` tells whether there are any.  ``daily_attributed`` is the
+    channel's part in the daily table's attributed revenue: selected or not,
+    and once for every ledger row of the day.
+    """
+
+    def chosen(measure: str) -> Column:
+        return F.sum(F.when(F.col("selected"), F.col(measure))).alias(measure)
+
+    days = ads.groupBy("date", "channel").agg(
+        chosen("spend"),
+        chosen("attributed_revenue"),
+        F.max("selected").alias("selected"),
+        F.sum("attributed_revenue").alias("day_attributed"),
+    )
+    ledger = fb.groupBy("date").agg(F.count(F.lit(1)).cast("int").alias("ledger_rows"))
+    held = F.col("day_attributed") * F.coalesce(F.col("ledger_rows"), F.lit(0))
+    return days.join(ledger, "date", "left").groupBy("channel").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("attributed_revenue").alias("attributed_revenue"),
+        F.max("selected").alias("selected"),
+        F.sum(held).alias("daily_attributed"),
+    )
+
 
+def _channels_total(column: str) -> Column:
+    """Sum over all channels: a window over one row per channel."""
+    return F.sum(column).over(Window.partitionBy())
 
-def channel_attribution(fm: DataFrame, analysis: DataFrame) -> DataFrame:
+
+def channel_attribution(sums: DataFrame) -> DataFrame:
     """Per channel: filtered attributed revenue and its share of the daily table's.
 
-    The denominator covers all ad rows of business days, unfiltered by spend
-    or ROAS, so the shares need not sum to 1.
+    Takes :func:`attribution_sums`.  The denominator covers all ad rows of
+    business days, unfiltered by spend or ROAS, so the shares need not sum to 1.
     """
-    per_channel = summarize(fm, ["channel"]).select("channel", "attributed_revenue")
-    return to_output(
-        per_channel.crossJoin(_daily_attributed_total(analysis)).select(
-            "channel",
-            "attributed_revenue",
-            div("attributed_revenue", "daily_attributed").alias("attribution_pct"),
-        )
-    )
+    pct = div("attributed_revenue", _channels_total("daily_attributed"))
+    shares = sums.withColumn("attribution_pct", pct).where("selected")
+    return to_output(shares.select("channel", "attributed_revenue", "attribution_pct"))
 
 
-def attribution_share(fm: DataFrame, analysis: DataFrame) -> DataFrame:
+def attribution_share(sums: DataFrame) -> DataFrame:
     """Channel attribution rescaled to sum to one, as the attribution pie shows.
 
-    Rescaling the shares by their total equals each channel's attributed
-    revenue over the channels' total.  NULL when that total is 0 or the
-    channel's share is undefined.
+    Takes :func:`attribution_sums`.  Rescaling the shares by their total equals
+    each channel's attributed revenue over the channels' total.  NULL when that
+    total is 0 or the channel's share is undefined.
     """
-    per_channel = summarize(fm, ["channel"]).select("channel", "attributed_revenue")
-    total = per_channel.agg(F.sum("attributed_revenue").alias("channels_attributed"))
-    with_pct = per_channel.crossJoin(total).crossJoin(_daily_attributed_total(analysis))
-    share = F.when(
-        div("attributed_revenue", "daily_attributed").isNotNull(),
-        div("attributed_revenue", "channels_attributed"),
-    )
-    return with_pct.select("channel", share.alias("share"))
+    pct = div("attributed_revenue", _channels_total("daily_attributed"))
+    share = div("attributed_revenue", _channels_total("attributed_revenue"))
+    shares = sums.withColumn("share", F.when(pct.isNotNull(), share)).where("selected")
+    return shares.select("channel", "share")
 
 
 FUNNEL_STAGES = ((1, "Total Revenue"), (2, "Attributed Revenue"), (3, "Marketing Spend"))
 
 
-def attribution_funnel(fm: DataFrame, analysis: DataFrame) -> DataFrame:
+def attribution_funnel(sums: DataFrame, fb: DataFrame) -> DataFrame:
     """Total revenue and attributed revenue of the daily table, then filtered
-    spend, each with its share of total revenue.  Always three rows."""
+    spend, each with its share of total revenue.  Always three rows.
+
+    Takes :func:`attribution_sums`.
+    """
     zero_money = F.lit(0).cast(MONEY)
-    daily = analysis.agg(
-        F.coalesce(F.sum("total_revenue"), zero_money).alias("s1"),
-        F.coalesce(F.sum("attributed_revenue"), zero_money).alias("s2"),
+    revenue = fb.agg(F.coalesce(F.sum("total_revenue"), zero_money).alias("s1"))
+    ads = sums.agg(
+        F.coalesce(F.sum("daily_attributed"), zero_money).alias("s2"),
+        F.coalesce(F.sum("spend"), zero_money).alias("s3"),
     )
-    spend = fm.agg(F.coalesce(F.sum("spend"), zero_money).alias("s3"))
-    wide = daily.crossJoin(spend)
+    wide = revenue.crossJoin(ads)
     stages = ", ".join(f"{order}, '{label}', CAST(s{order} AS DOUBLE)" for order, label in FUNNEL_STAGES)
     long = wide.select(
         F.col("s1"),
@@ -131,29 +160,27 @@ def business_insights(fm: DataFrame, fb: DataFrame) -> DataFrame:
     """One row: attribution percent and label, order value, orders, new customers,
     the best channel and the headline ratios.
 
-    The best channel joins on no key from the left, so an empty selection
-    still gives the row, with a NULL channel.
+    Totals and best channel both come from the sums per channel, so the ad
+    rows are read once.  An empty selection still gives the row, with a NULL
+    channel.  Channels with equal ROAS rank by name.
     """
-    kpis = kpi_totals(fm, fb)
-    best = best_channel(to_output(breakdown_sums(fm, ["channel"]))).select(
-        F.col("channel").alias("best_channel"), F.col("roas").alias("best_roas")
-    )
+    channels = fm.groupBy("channel").agg(*measure_sums()).withColumn("roas", div("attributed_revenue", "spend"))
+    rank = F.struct((-F.col("roas")).alias("negative_roas"), "channel")
+    best = F.min(F.when(F.col("roas").isNotNull() & F.col("channel").isNotNull(), rank)).alias("best")
+    kpis = _with_headline_ratios(channels.agg(*total_sums(), best), fb)
     pct = div0(F.lit(100.0) * F.col("total_attributed_revenue").cast("double"), "total_revenue")
-    row = kpis.select(
+    return kpis.select(
         pct.alias("attribution_pct"),
         attribution_label(pct).alias("attribution_label"),
         div0("total_revenue", "total_orders").alias("avg_order_value"),
         "total_orders",
         "total_new_customers",
+        F.col("best.channel").alias("best_channel"),
+        (-F.col("best.negative_roas")).alias("best_roas"),
         "overall_roas",
         "mer",
         "cac",
     )
-    joined = row.join(best, on=F.lit(True), how="left")
-    return joined.select(
-        "attribution_pct", "attribution_label", "avg_order_value", "total_orders", "total_new_customers",
-        "best_channel", "best_roas", "overall_roas", "mer", "cac",
-    )
 
 
 def kpi_change(current: DataFrame, previous: DataFrame) -> DataFrame:

@@ -1,17 +1,7 @@
 """The whole dashboard for one selection, from one pass over the ad rows.
 
-Every view of the dashboard groups the ad rows by a subset of (channel,
-tactic, state, campaign) or of (date, channel), under or outside the
-selection.  So the refresh reads the exports once and aggregates them with two
-grouping sets into a small *cube*:
-
-* campaign-line grain: (channel, tactic, state, campaign, selected)
-* day grain: (date, channel, selected)
-
-where ``selected`` says whether a row passes the selection's row predicates.
-The cube also keeps what row-level views need: the sum and count of row ROAS
-(for the mean-of-rows ranking), row extremes and row counts.  Its size is
-bounded by campaign lines plus days x channels, not by ad rows.
+The refresh reads the exports once into a small *cube* (see
+:mod:`adlens.operators.cube`), split by whether a row passes the selection.
 
 The cube is written to the session's checkpoint folder, which cuts the
 lineage to the exports: a lost executor re-reads the cube, not the raw scan.
@@ -22,7 +12,9 @@ its campaign predicate reaches the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,35 +25,23 @@ from adlens.operators import filters as flt
 from adlens.operators import reports as rp
 from adlens.operators import summary as sm
 from adlens.operators import trends as tr
-from adlens.operators.aggregates import MEASURES, to_output
+from adlens.operators.aggregates import to_output
+from adlens.operators.cube import dashboard_cube, value_bounds
 from adlens.operators.model import campaign_sums, daily_channel_sums, daily_model, daily_sums
 from adlens.plans.data import MarketingData
 from adlens.plans.selections import ALWAYS_ON_CAMPAIGN
 from adlens.session import checkpoint_root, new_output_dir, parallelism
 from adlens.sources.reports import read_report, write_report
 
-LINE_KEYS = ["channel", "tactic", "state", "campaign", "selected"]
-DAY_KEYS = ["date", "channel", "selected"]
-
-
-def dashboard_cube(marketing: DataFrame, filters: flt.Filters) -> DataFrame:
-    """Measure sums at campaign-line grain and at day grain, split by selection.
-
-    One aggregation over the ad rows with two grouping sets; map-side partial
-    aggregation collapses hot campaigns before the shuffle.  ``grain`` tells
-    the two apart ('line' or 'day'), since a grouping key can itself be NULL.
-    """
-    flagged = marketing.withColumn("selected", F.coalesce(flt.marketing_predicate(filters), F.lit(False)))
-    cols = ["channel", "tactic", "state", "campaign", "date", "selected"]
-    return flagged.groupingSets([LINE_KEYS, DAY_KEYS], *cols).agg(
-        *[F.sum(m).alias(m) for m in MEASURES],
-        F.sum("roas").alias("roas_sum"),
-        F.count("roas").alias("roas_count"),
-        F.max("roas").alias("max_roas"),
-        F.max("spend").alias("max_spend"),
-        F.count(F.lit(1)).alias("rows"),
-        F.when(F.grouping("date") == 1, F.lit("line")).otherwise(F.lit("day")).alias("grain"),
-    )
+# The views listed by :func:`dashboard_refresh_views` under the names of the queries they equal.
+QUERY_VIEWS = (
+    "kpi_summary", "filter_summary", "value_bounds", "dimension_values", "revenue_spend_trend", "channel_metrics",
+    "channel_spend_share", "channel_totals", "channel_top_campaigns", "campaign_daily", "state_channel_metrics",
+    "state_summary", "state_roas_ranking", "state_spend_share", "tactic_channel_metrics", "tactic_roas_ranking",
+    "day_of_week_performance", "weekly_performance", "profitability_trend", "customer_mix",
+    "unit_economics_summary", "benchmarks", "percentile_alerts", "threshold_alerts", "metric_histogram",
+    "channel_attribution", "attribution_share", "attribution_funnel", "business_insights",
+)
 
 
 def _row_mean_roas() -> Column:
@@ -111,10 +91,10 @@ def build_dashboard(
     states = bd.state_summary(fm)
     top = bd.top_campaigns(campaigns, by=rank_by, n=top_n, min_spend=min_campaign_spend)
     channel_top = bd.channel_top_campaigns(fm, channel, 10, roas_mean=_row_mean_roas())
-    row_extremes = lines.select(F.col("max_roas").alias("roas"), F.col("max_spend").alias("spend"))
+    attribution = sm.attribution_sums(days, fb)
     return {
-        "filter_summary": flt.filter_summary(lines, fm, fb, resolved, rows_column="rows"),
-        "value_bounds": flt.value_bounds(business, row_extremes, campaigns, daily),
+        "filter_summary": flt.filter_summary(lines, fb, resolved, rows_column="rows"),
+        "value_bounds": value_bounds(business, cube),
         "dimension_values": flt.dimension_values(lines),
         "kpi_summary": sm.kpi_summary(fm, fb),
         "channel_metrics": channels,
@@ -143,9 +123,9 @@ def build_dashboard(
         "percentile_alerts": tr.percentile_alerts(daily),
         "threshold_alerts": tr.threshold_alerts(daily),
         "metric_histogram": tr.metric_histogram(daily),
-        "channel_attribution": sm.channel_attribution(fm, daily),
-        "attribution_share": sm.attribution_share(fm, daily),
-        "attribution_funnel": sm.attribution_funnel(fm, daily),
+        "channel_attribution": sm.channel_attribution(attribution),
+        "attribution_share": sm.attribution_share(attribution),
+        "attribution_funnel": sm.attribution_funnel(attribution, fb),
         "business_insights": sm.business_insights(fm, fb),
         "format_channel_report": rp.format_channel_report(channels),
         "format_state_report": rp.format_state_report(states),
@@ -168,24 +148,59 @@ def export_dashboard(spark: SparkSession, views: dict[str, DataFrame], folder: s
     return out
 
 
-def materialize_views(spark: SparkSession, views: dict[str, DataFrame], folder: str, threads: int = 8) -> DataFrame:
+def view_totals(view: DataFrame) -> tuple[int, float | None, float | None]:
+    """Row count and exact sums of ``spend`` and ``attributed_revenue``, None where a view has no such numbers."""
+    types = dict(view.dtypes)
+    sums = [
+        (F.sum(F.col(c).cast("decimal(38,10)")) if types.get(c) == "double" else F.lit(None)).cast("double").alias(c)
+        for c in ("spend", "attributed_revenue")
+    ]
+    return tuple(view.agg(F.count(F.lit(1)), *sums).first())
+
+
+def materialize_views(
+    spark: SparkSession,
+    views: dict[str, DataFrame],
+    folder: str,
+    threads: int = 8,
+    stored: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Write every view as a Parquet table under ``folder`` and list them.
 
     The views are small, independent jobs, so they are submitted from a few
     driver threads at once and Spark runs them side by side.  Returns one row
-    per view: its name, its row count (read from the written files' footers)
-    and its location.
+    per view: its name, row count and money totals, read back from the written
+    files, and its location.  ``stored`` views are listed too, not written.
     """
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+    def write(item: tuple[str, DataFrame]) -> tuple:
         name, view = item
         path = f"{folder}/{name}"
         view.write.mode("errorifexists").parquet(path)
-        return name, spark.read.parquet(path).count(), path
+        return name, *view_totals(spark.read.parquet(path)), path
+
+    def measure(item: tuple[str, DataFrame]) -> tuple:
+        name, view = item
+        return name, *view_totals(view), None
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        written = list(pool.map(write, views.items()))
-    return spark.createDataFrame(written, "view string, rows bigint, path string")
+        listed = [*pool.map(write, views.items()), *pool.map(measure, (stored or {}).items())]
+    return spark.createDataFrame(
+        listed, "view string, rows bigint, spend double, attributed_revenue double, path string"
+    )
+
+
+@contextmanager
+def stored_cube(data: MarketingData, filters: flt.Filters, folder: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The cube, written to ``folder`` in one pass over the exports, and the daily table; cached while in use."""
+    dashboard_cube(data.marketing(), filters).write.mode("errorifexists").parquet(f"{folder}/cube")
+    cube = data.ledger_raw.sparkSession.read.parquet(f"{folder}/cube").persist()
+    daily = dashboard_daily(data, cube, filters).persist()
+    try:
+        yield cube, daily
+    finally:
+        daily.unpersist()
+        cube.unpersist()
 
 
 def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
@@ -200,14 +215,34 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     data = MarketingData.from_folder(spark, path)
     resolved = flt.Filters().resolved(data.span)
     folder = new_output_dir(spark, "dashboard")
-    dashboard_cube(data.marketing(), resolved).write.mode("errorifexists").parquet(f"{folder}/cube")
-    cube = spark.read.parquet(f"{folder}/cube").persist()
-    daily = dashboard_daily(data, cube, resolved).persist()
-    try:
+    with stored_cube(data, resolved, folder) as (cube, daily):
         views = build_dashboard(data, resolved, cube=cube, daily=daily)
         export_dashboard(spark, views, f"{folder}/reports")
-        threads = min(8, parallelism(spark))
-        return materialize_views(spark, views, f"{folder}/views", threads)
-    finally:
-        daily.unpersist()
-        cube.unpersist()
+        written = materialize_views(spark, views, f"{folder}/views", min(8, parallelism(spark)))
+    return written.select("view", "rows", "path")
+
+
+def dashboard_refresh_views(spark: SparkSession, path: str) -> DataFrame:
+    """Refresh the whole dashboard and report each view's size and money totals, to check the run by.
+
+    Each view is named for the registered query whose result it equals.  Equal
+    totals across views show that they were built from the same rows:
+    ``channel_metrics`` and its report, or ``revenue_spend_trend``,
+    ``weekly_performance`` and the daily report.
+    """
+    checkpoint_root(spark)
+    data = MarketingData.from_folder(spark, path)
+    resolved = flt.Filters().resolved(data.span)
+    folder = new_output_dir(spark, "dashboard")
+    with stored_cube(data, resolved, folder) as (cube, daily):
+        built = build_dashboard(data, resolved, cube=cube, daily=daily)
+        by_spend = build_dashboard(data, resolved, "Google", rank_by="spend", top_n=50, cube=cube, daily=daily)
+        views = {name: built[name] for name in QUERY_VIEWS} | {
+            "top_campaigns_by_roas": built["top_campaigns"],
+            "channel_daily": by_spend["channel_daily"],
+            "campaign_detail": by_spend["campaign_detail"],
+        }
+        reports = export_dashboard(spark, built, f"{folder}/reports")
+        stored = {f"export_{name}": report for name, report in reports.items()}
+        written = materialize_views(spark, views, f"{folder}/views", min(8, parallelism(spark)), stored)
+    return written.drop("path")

@@ -17,8 +17,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators.filters import Filters, filter_dates, filter_marketing, ledger_span
+from adlens.operators.filters import Filters, filter_dates, filter_marketing, flag_selected, ledger_span
 from adlens.operators.model import campaign_sums, daily_model, day_totals
+from adlens.operators.summary import attribution_sums
 from adlens.operators.trends import daily_analysis
 from adlens.sources.exports import DEFAULT_EXPORTS, AdExport, marketing_rows, read_exports, read_table
 from adlens.sources.ledger import business_rows
@@ -54,6 +55,12 @@ class Selection:
         f = self.filters
         return filter_dates(self.data.analysis(f.window), f.start, f.end)
 
+    @cached_property
+    def attribution(self) -> DataFrame:
+        """Per channel, selected sums beside the daily table's, from one pass over the ad rows."""
+        f = self.filters
+        return attribution_sums(flag_selected(self.data.marketing(f.window), f), self.fb)
+
 
 @dataclass
 class MarketingData:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators import cube as cb
 from adlens.operators import filters as flt
 from adlens.operators import model as mdl
 from adlens.operators.aggregates import to_output
@@ -169,7 +170,8 @@ FROM business WHERE date BETWEEN DATE '2024-11-01' AND DATE '2024-12-31'"""
 def value_bounds(spark: SparkSession, path: str) -> DataFrame:
     """Ranges bounding the dashboard's selectors."""
     data = MarketingData.from_folder(spark, path)
-    return flt.value_bounds(data.business(), data.marketing(), data.campaigns(), data.analysis())
+    everything = flt.Filters(min_roas=None, min_spend=None)
+    return cb.value_bounds(data.business(), cb.dashboard_cube(data.marketing(), everything))
 
 
 VALUE_BOUNDS_SQL = with_ctes(MARKETING_CTE, BUSINESS_CTE, DAILY_CTE, CAMPAIGN_CTE) + """SELECT
@@ -188,7 +190,7 @@ def filter_summary(spark: SparkSession, path: str) -> DataFrame:
     """Date range, selected dimension counts and surviving rows of the default selection."""
     data = MarketingData.from_folder(spark, path)
     sel = data.select()
-    return flt.filter_summary(data.marketing(), sel.fm, sel.fb, sel.filters)
+    return flt.filter_summary(flt.flag_selected(data.marketing(), sel.filters), sel.fb, sel.filters)
 
 
 FILTER_SUMMARY_SQL = with_ctes(MARKETING_CTE, BUSINESS_CTE, DEFAULT_FM_CTE) + """SELECT

@@ -84,7 +84,7 @@ FROM (SELECT channel, sum(attributed_revenue) AS attributed FROM fm GROUP BY cha
 def channel_attribution(spark: SparkSession, path: str) -> DataFrame:
     """Each channel's filtered attributed revenue as a share of the daily table's."""
     sel = _default(spark, path)
-    return sm.channel_attribution(sel.fm, sel.daily)
+    return sm.channel_attribution(sel.attribution)
 
 
 CHANNEL_ATTRIBUTION_SQL = _DEFAULT + _attribution_sql(_DEFAULT_DAYS)
@@ -93,7 +93,7 @@ CHANNEL_ATTRIBUTION_SQL = _DEFAULT + _attribution_sql(_DEFAULT_DAYS)
 def attribution_share(spark: SparkSession, path: str) -> DataFrame:
     """Channel attribution rescaled to sum to one."""
     sel = _default(spark, path)
-    return sm.attribution_share(sel.fm, sel.daily)
+    return sm.attribution_share(sel.attribution)
 
 
 ATTRIBUTION_SHARE_SQL = _DEFAULT + f"""SELECT channel,
@@ -126,7 +126,7 @@ def _funnel_ctes(days: str) -> str:
 def attribution_funnel(spark: SparkSession, path: str) -> DataFrame:
     """Total revenue, attributed revenue and marketing spend, each as a share of revenue."""
     sel = _default(spark, path)
-    return sm.attribution_funnel(sel.fm, sel.daily)
+    return sm.attribution_funnel(sel.attribution, sel.fb)
 
 
 ATTRIBUTION_FUNNEL_SQL = _DEFAULT + _funnel_ctes(_DEFAULT_DAYS) + _FUNNEL_SQL
@@ -136,7 +136,7 @@ def filtered_attribution_funnel(spark: SparkSession, path: str) -> DataFrame:
     """The funnel under the example selection: revenue stages follow its dates,
     spend follows every filter."""
     sel = _example(spark, path)
-    return sm.attribution_funnel(sel.fm, sel.daily)
+    return sm.attribution_funnel(sel.attribution, sel.fb)
 
 
 FILTERED_ATTRIBUTION_FUNNEL_SQL = _SELECTED + _funnel_ctes(_SELECTED_DAYS) + _FUNNEL_SQL

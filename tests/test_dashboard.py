@@ -3,6 +3,8 @@ computed straight from the ad rows, and a refresh materialises every view."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from adlens import Filters, MarketingData
@@ -11,7 +13,8 @@ from adlens.operators import filters as flt
 from adlens.operators import summary as sm
 from adlens.operators import trends as tr
 from adlens.operators.aggregates import to_output
-from adlens.plans.dashboard import build_dashboard, dashboard_refresh
+from adlens.plans import breakdown_queries, daily_queries, model_queries, report_queries, summary_queries
+from adlens.plans.dashboard import build_dashboard, dashboard_refresh, dashboard_refresh_views, view_totals
 
 
 def _rows(df):
@@ -36,10 +39,10 @@ def _direct_views(data: MarketingData, filters: Filters) -> dict:
         "campaign_performance": to_output(campaigns),
         "daily_analysis": to_output(sel.daily),
         "percentile_alerts": tr.percentile_alerts(sel.daily),
-        "channel_attribution": sm.channel_attribution(sel.fm, sel.daily),
+        "channel_attribution": sm.channel_attribution(sel.attribution),
         "business_insights": sm.business_insights(sel.fm, sel.fb),
         "dimension_values": flt.dimension_values(data.marketing()),
-        "filter_summary": flt.filter_summary(data.marketing(), sel.fm, sel.fb, sel.filters),
+        "filter_summary": flt.filter_summary(flt.flag_selected(data.marketing(), sel.filters), sel.fb, sel.filters),
     }
 
 
@@ -65,3 +68,35 @@ def test_refresh_materialises_every_view(spark, sf_small):
     assert result["daily_analysis"]["rows"] == MarketingData.from_folder(spark, sf_small).business().count()
     back = spark.read.parquet(result["state_summary"]["path"])
     assert back.count() == result["state_summary"]["rows"]
+
+
+def test_each_listed_view_has_the_totals_of_the_query_so_named(spark, odd_dir):
+    listed = {r["view"]: tuple(r)[1:] for r in dashboard_refresh_views(spark, odd_dir).collect()}
+    assert len(listed) == 35
+    modules = (breakdown_queries, daily_queries, model_queries, report_queries, summary_queries)
+    for name, totals in listed.items():
+        query = next(getattr(m, name) for m in modules if hasattr(m, name))
+        assert totals == view_totals(query(spark, odd_dir)), name
+    assert listed["channel_metrics"] == listed["export_channel_report"]
+    assert listed["revenue_spend_trend"][1:] == listed["weekly_performance"][1:] == listed["export_daily_report"][1:]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        model_queries.value_bounds,
+        model_queries.filter_summary,
+        summary_queries.channel_attribution,
+        summary_queries.attribution_share,
+        summary_queries.attribution_funnel,
+        summary_queries.filtered_attribution_funnel,
+        summary_queries.business_insights,
+        summary_queries.filtered_business_insights,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_each_export_is_read_once(spark, sf_small, query):
+    plan = query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the exports have campaigns; each relation lists its columns.
+    relations = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"Relation \[(date#.*campaign.*)\]", plan)]
+    assert 2 <= len(relations) == len(set(relations)) <= 3

@@ -145,9 +145,9 @@ def test_percentiles_and_alerts(data):
 
 def test_attribution_shares_need_not_sum_to_one(data):
     sel = data.select()
-    total = sum(r["attribution_pct"] for r in sm.channel_attribution(sel.fm, sel.daily).collect())
+    total = sum(r["attribution_pct"] for r in sm.channel_attribution(sel.attribution).collect())
     assert total == pytest.approx(1600 / 1650)
-    shares = sum(r["share"] for r in sm.attribution_share(sel.fm, sel.daily).collect())
+    shares = sum(r["share"] for r in sm.attribution_share(sel.attribution).collect())
     assert shares == pytest.approx(1.0)
 
 

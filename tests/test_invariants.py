@@ -42,7 +42,7 @@ def test_shares_sum_to_one(data):
     sel = data.select()
     assert bd.channel_spend_share(sel.fm).agg(F.sum("spend_share")).first()[0] == pytest.approx(1.0)
     assert bd.state_spend_share(sel.fm).agg(F.sum("spend_share")).first()[0] == pytest.approx(1.0)
-    assert sm.attribution_share(sel.fm, sel.daily).agg(F.sum("share")).first()[0] == pytest.approx(1.0)
+    assert sm.attribution_share(sel.attribution).agg(F.sum("share")).first()[0] == pytest.approx(1.0)
 
 
 def test_histogram_counts_every_non_null_day(data):

@@ -16,6 +16,7 @@ QUERY_MODULES = (
     "adlens.plans.summary_queries",
     "adlens.plans.report_queries",
     "adlens.plans.quality_queries",
+    "adlens.plans.planning_queries",
     "adlens.streaming.daily_totals",
     "adlens.streaming.campaigns",
     "adlens.streaming.incremental",
@@ -54,6 +55,8 @@ ODD_SUBSET = {
     "marketing_rows", "business_rows", "daily_combined", "campaign_performance", "default_filtered_marketing",
     "channel_metrics", "state_summary", "tactic_roas_ranking", "channel_top_campaigns", "dimension_values",
     "filter_summary", "kpi_summary", "daily_analysis", "percentile_alerts", "metric_histogram",
+    "value_bounds", "channel_attribution", "attribution_share", "attribution_funnel", "roas_change_drivers",
+    "campaign_marginal_returns", "incomplete_days_estimate", "spelling_repair",
     "business_insights", "ad_export_measure_checks", "ad_export_row_checks", "business_ledger_checks",
 }
 
